@@ -1,0 +1,108 @@
+"""Product-page taxonomy rules compiled into Column expressions.
+
+Brand rules and category labels are small configuration tables.  They are
+read once (after checking their size) and compiled into a ``CASE WHEN`` chain
+and a literal map, so classification runs inside generated code with each
+regex compiled once per task, instead of a join per event.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rows of a rule table compiled into an expression.
+MAX_RULE_ROWS = 1000
+
+NON_BRAND = "Non-Brand"
+OTHER_CATEGORY_LABEL = "Other"
+OTHER_CATEGORY = "Other Category"
+NON_CATEGORY_PAGE = "Non-Category Page"
+# Any page below a category: /categories/<something>/<something>.
+DEEPER_CATEGORY_PATTERN = r"(?diu)/categories/.+/.+"
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def bounded_rows(df: DataFrame, what: str, limit: int = MAX_RULE_ROWS) -> list:
+    """Collect a configuration table, refusing one larger than ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(
+            f"{what} has more than {limit} rows; it is configuration and is compiled "
+            "into an expression, so split it or raise the limit deliberately"
+        )
+    return rows
+
+
+def _literal_regex(token: str) -> str:
+    """Escape ``token`` so a Java regex matches it literally."""
+    return "".join(ch if ch.isalnum() else "\\" + ch for ch in token)
+
+
+def brand_rule_column(url, brand_rules: DataFrame) -> Column:
+    """First brand whose token follows ``/categories/<anything>/`` in the raw URL.
+
+    Rules are tried by ``rule_order``; matching ignores case and takes the
+    token literally, so a token also claims pages whose product name merely
+    starts with it.  Other pages below a category are ``Non-Brand``; the rest,
+    and NULL URLs, are NULL.
+    """
+    u = _col(url)
+    rows = sorted(
+        bounded_rows(brand_rules.select("rule_order", "url_token", "brand_label"), "brand rules"),
+        key=lambda r: r["rule_order"],
+    )
+    expr = None
+    for r in rows:
+        if r["url_token"] is None:
+            continue
+        test = u.rlike("(?diu)/categories/.*/" + _literal_regex(r["url_token"]))
+        expr = F.when(test, F.lit(r["brand_label"])) if expr is None else expr.when(
+            test, F.lit(r["brand_label"])
+        )
+    deeper = u.rlike(DEEPER_CATEGORY_PATTERN)
+    if expr is None:
+        return F.when(deeper, F.lit(NON_BRAND))
+    return expr.when(deeper, F.lit(NON_BRAND))
+
+
+def _slug_map(category_labels: DataFrame, value_col: str) -> Column | None:
+    rows = bounded_rows(category_labels.select("slug", value_col), "category labels")
+    pairs = []
+    for r in rows:
+        if r["slug"] is not None and r[value_col] is not None:
+            pairs += [F.lit(r["slug"]), F.lit(r[value_col])]
+    return F.create_map(*pairs) if pairs else None
+
+
+def category_label_column(slug, category_labels: DataFrame) -> Column:
+    """Display label of an exactly matching slug; ``'Other'`` otherwise or for NULL."""
+    m = _slug_map(category_labels, "label")
+    s = _col(slug)
+    if m is None:
+        return F.lit(OTHER_CATEGORY_LABEL)
+    return F.coalesce(F.try_element_at(m, s), F.lit(OTHER_CATEGORY_LABEL))
+
+
+def master_category_column(url, slug, category_labels: DataFrame, strict: bool = True) -> Column:
+    """Master group of a page's category slug.
+
+    Strict: the slug's group, else ``Other Category`` when there is a slug,
+    else ``Non-Category Page``.  Loose: any URL containing ``/categories/`` is
+    a category page, so one without a usable slug is ``Other Category``.
+    """
+    m = _slug_map(category_labels, "master_group")
+    s = _col(slug)
+    group = F.try_element_at(m, s) if m is not None else F.lit(None).cast("string")
+    if strict:
+        return (
+            F.when(group.isNotNull(), group)
+            .when(s.isNotNull(), F.lit(OTHER_CATEGORY))
+            .otherwise(F.lit(NON_CATEGORY_PAGE))
+        )
+    return F.when(
+        _col(url).contains("/categories/"), F.coalesce(group, F.lit(OTHER_CATEGORY))
+    ).otherwise(F.lit(NON_CATEGORY_PAGE))
