@@ -574,3 +574,130 @@ def daily_totals(
 def event_quality_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-shard validation counts of the export."""
     return health.event_quality_by_shard(events_table(spark, data_dir))
+
+
+# --- refresh, merge and streaming jobs ---------------------------------------------
+
+
+def _source_id(data_dir: str) -> str:
+    return table_path(data_dir, "web_events")
+
+
+def refresh_facts_and_kpis(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """First scheduled job: facts then wide KPIs; returns (table_name, row_count)."""
+    from sessionlens.plans import refresh
+
+    out = out_dir or fresh_location(spark, "refresh")
+    return refresh.refresh_facts_and_kpis(spark, events_table(spark, data_dir), out, as_of, _source_id(data_dir))
+
+
+def daily_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | None = None,
+    out_dir: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """The morning run: facts, wide KPIs, channel, registration and page reports."""
+    from sessionlens.plans import refresh
+
+    out = out_dir or fresh_location(spark, "daily")
+    return refresh.daily_refresh(
+        spark,
+        events_table(spark, data_dir),
+        channel_rules_table(spark, data_dir),
+        brand_rules_table(spark, data_dir),
+        category_labels_table(spark, data_dir),
+        out,
+        as_of,
+        _source_id(data_dir),
+        resume=resume,
+    )
+
+
+def resume_daily_refresh(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Restart the morning run in ``out_dir``, keeping the tables it already committed."""
+    return daily_refresh(spark, data_dir, as_of, out_dir, resume=True)
+
+
+def merge_session_facts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date | None = None,
+    prior_as_of: dt.date | None = None,
+) -> DataFrame:
+    """Build facts as of an earlier day, then merge the shards that arrived since.
+
+    ``prior_as_of`` defaults to the day of the newest daily shard, so the
+    stored table misses the last day and every late row that sits in it; the
+    merge must bring the table to what a full rebuild for ``as_of`` gives.
+    """
+    from sessionlens.plans import refresh
+
+    events = events_table(spark, data_dir)
+    day = refresh.resolve_as_of(spark, as_of)
+    if prior_as_of is None:
+        newest = (
+            ev.scan_date_range(events, as_of=day)
+            .agg(F.max(ev.shard_day()).alias("d"))
+            .first()["d"]
+        )
+        prior_as_of = newest or day
+    base = fresh_location(spark, "merge")
+    prior_config = ReportConfig(as_of=prior_as_of)
+    prior = sessions.session_facts(events, prior_config)
+    write_partitioned(prior, f"{base}/facts", "date")
+    refresh.shard_inventory(sessions.fact_event_rows(events, prior_config)).write.parquet(f"{base}/inventory-0")
+    return refresh.merge_session_facts(
+        spark, events, f"{base}/facts", f"{base}/inventory-0", f"{base}/inventory-1", day
+    )
+
+
+def _stream_source(spark: SparkSession, data_dir: str):
+    from sessionlens.streaming import stream_events
+
+    return stream_events(spark, data_dir, "web_events.parquet")
+
+
+def stream_session_facts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Session facts maintained from the event stream."""
+    from sessionlens import streaming
+
+    return streaming.stream_session_facts(
+        spark, _stream_source(spark, data_dir), fresh_location(spark, "stream-facts"), as_of
+    )
+
+
+def stream_channel_ecommerce(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Standalone channel report maintained from the event stream."""
+    from sessionlens import streaming
+
+    return streaming.stream_channel_ecommerce(
+        spark,
+        _stream_source(spark, data_dir),
+        channel_rules_table(spark, data_dir),
+        fresh_location(spark, "stream-channel"),
+        as_of,
+    )
+
+
+def stream_hostname_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running events per (shard, hostname) from the event stream."""
+    from sessionlens import streaming
+
+    return streaming.stream_hostname_volume(
+        spark, _stream_source(spark, data_dir), fresh_location(spark, "stream-hosts")
+    )
+
+
+def stream_shard_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-shard rows, event-time span and late rows from the event stream."""
+    from sessionlens import streaming
+
+    return streaming.stream_shard_arrivals(
+        spark, _stream_source(spark, data_dir), fresh_location(spark, "stream-shards")
+    )

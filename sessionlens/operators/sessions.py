@@ -164,21 +164,40 @@ def page_day_rows(expanded: DataFrame, page_columns: bool = False) -> DataFrame:
     return expanded.groupBy("date", *PAGE_KEYS).agg(*aggs)
 
 
+def page_day_rows_merge(partials: DataFrame) -> DataFrame:
+    """Merge copies of page-day rows (same keys) into one row per key."""
+    aggs = [F.max(c).alias(c) for c in (*ITEM_FIELDS, "market_id", "priority_region")]
+    aggs += [F.bool_or(f).alias(f) for f in ALL_EVENT_FLAGS]
+    return partials.groupBy("date", *PAGE_KEYS).agg(*aggs)
+
+
 def session_rollup(
     events: DataFrame,
     config: ReportConfig,
     enrich: bool = True,
     page_columns: bool = False,
+    prescoped: bool = False,
 ) -> DataFrame:
     """Session-day rows with every dimension and flag the reports use.
 
+    ``prescoped`` says ``events`` are already restricted to the facts' scope.
+
     With ``enrich`` the product fields are first copied across the events of
     the same (user, session, page), days included; without it each field is
     the plain maximum over the session-day.  ``page_columns`` adds the
     session-day maxima of page title and URL.
     """
-    expanded = expanded_event_rows(fact_event_rows(events, config), page_columns=page_columns)
-    pages = page_day_rows(expanded, page_columns=page_columns)
+    scoped = events if prescoped else fact_event_rows(events, config)
+    expanded = expanded_event_rows(scoped, page_columns=page_columns)
+    return rollup_page_days(page_day_rows(expanded, page_columns=page_columns), enrich, page_columns)
+
+
+def rollup_page_days(pages: DataFrame, enrich: bool = True, page_columns: bool = False) -> DataFrame:
+    """Session-day rows from page-day rows (see :func:`page_day_rows`).
+
+    Page-day rows may come in several partial copies (for example one per
+    streamed batch): maxima and ORs make the result the same.
+    """
     if enrich:
         w = Window.partitionBy(*PAGE_KEYS)
         pages = pages.select(
@@ -204,6 +223,11 @@ def session_facts(events: DataFrame, config: ReportConfig | None = None) -> Data
     return session_rollup(events, config, enrich=True).select(*FACT_COLUMNS)
 
 
+def session_facts_from_scoped(scoped: DataFrame) -> DataFrame:
+    """Session facts from events already restricted to the facts' scope."""
+    return session_rollup(scoped, ReportConfig(), enrich=True, prescoped=True).select(*FACT_COLUMNS)
+
+
 def session_dimensions(events: DataFrame, config: ReportConfig | None = None) -> DataFrame:
     """Per session-day string maxima of market, region and product fields, no enrichment."""
     config = config or ReportConfig()
