@@ -1,9 +1,12 @@
-"""Approximate distinct counts for trend dashboards, with HyperLogLog++ sketches.
-
-``approx_count_distinct`` keeps a fixed-size sketch per group and merges
-sketches map-side, so no id list is shuffled at all; with a 1% relative
-standard deviation the daily estimates stay well inside a few percent.
-Rows (groups) and exact measures such as views and revenue stay exact.
+"""Approximate distinct counts for trend dashboards, with HyperLogLog sketches.
+
+Each group keeps a DataSketches HLL sketch (``hll_sketch_agg``): partial
+sketches are built map-side and merged after the shuffle, so no id list is
+ever shuffled, and a sketch is a compact binary buffer whatever its
+precision.  With ``lg_k = 14`` (16,384 buckets) the relative standard error is
+about 0.8%, and small sets are counted exactly (the sketch keeps a plain list
+until it fills).  Rows (groups) and exact measures such as views and revenue
+stay exact.
 """
 
 from __future__ import annotations
@@ -25,12 +28,12 @@ from sessionlens.operators.events import (
 from sessionlens.operators.joins import assign_channels
 from sessionlens.operators.metrics import STEP_USER_MEASURES
 
-# Relative standard deviation of the sketches.
-RSD = 0.01
+# log2 of the number of sketch buckets.
+LG_K = 14
 
 
 def _approx(col) -> F.Column:
-    return F.approx_count_distinct(col, RSD).cast("long")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, LG_K)), F.lit(0)).cast("long")
 
 
 def approx_daily_users(events: DataFrame) -> DataFrame:

@@ -1,4 +1,11 @@
-"""Exact conditional distinct counts without row expansion."""
+"""Exact conditional distinct counts without row expansion.
+
+``count(DISTINCT if(cond, id))`` over n conditions makes Spark copy every row
+n+1 times (an ``Expand``) before the shuffle.  Here each row is stacked once
+per id kind (two rows for sessions and users), OR-ed per (keys, kind, id) with
+map-side partial aggregation, and then counted per key: one pass over the
+input, two aggregations, no join.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stacked_id_counts(df: DataFrame, keys: list[str], specs: list) -> DataFrame:
+    """Distinct non-NULL ids meeting each condition, per ``keys``, for several id kinds.
+
+    ``specs`` is a list of ``(id_column, [(measure, condition Column), ...])``.
+    Every input row contributes to the key group set, so a group whose ids are
+    all NULL still appears, with zeros.
+    """
+    names = [n for _, conds in specs for n, _ in conds]
+    entries = []
+    for kind, (id_col, conds) in enumerate(specs):
+        mine = {n for n, _ in conds}
+        fields = [F.lit(kind).alias("_kind"), F.col(id_col).cast("string").alias("_id")]
+        for n in names:
+            cond = dict(conds).get(n) if n in mine else None
+            fields.append((cond if cond is not None else F.lit(None).cast("boolean")).alias(n))
+        entries.append(F.struct(*fields))
+    stacked = df.select(*keys, F.inline(F.array(*entries)))
+    per_id = stacked.groupBy(*keys, "_kind", "_id").agg(*[F.bool_or(n).alias(n) for n in names])
+    has_id = F.col("_id").isNotNull()
+    out = []
+    for kind, (_, conds) in enumerate(specs):
+        for n, _ in conds:
+            hit = has_id & (F.col("_kind") == kind) & F.coalesce(F.col(n), F.lit(False))
+            out.append(F.count_if(hit).cast("long").alias(n))
+    return per_id.groupBy(*keys).agg(*out)
+
+
 def conditional_id_counts(
     df: DataFrame, keys: list[str], id_col: str, conditions: list, drop_null_ids: bool = True
 ) -> DataFrame:
     """Per ``keys``, the number of distinct non-NULL ``id_col`` meeting each condition.
 
-    Two aggregations instead of an ``Expand``: OR each condition per
-    (keys, id), then count ids whose OR holds.  With ``drop_null_ids`` False
-    the rows with a NULL id still make their key group appear (with zeros).
+    With ``drop_null_ids`` False the rows with a NULL id still make their key
+    group appear (with zeros).
     """
     scoped = df.where(F.col(id_col).isNotNull()) if drop_null_ids else df
-    per_id = scoped.groupBy(*keys, id_col).agg(*[F.bool_or(c).alias(n) for n, c in conditions])
-    is_id = F.col(id_col).isNotNull()
-    return per_id.groupBy(*keys).agg(
-        *[F.count_if(is_id & F.coalesce(F.col(n), F.lit(False))).cast("long").alias(n) for n, _ in conditions]
-    )
+    return stacked_id_counts(scoped, keys, [(id_col, conditions)])

@@ -1,11 +1,12 @@
 """Joins shared by the reports: session attributes from the facts, channel rules.
 
-Channel rules are regular expressions, so they cannot be hash-joined.  They
-are matched against the *distinct* (source, medium) pairs only, with the
-size-checked rule table broadcast, and the resulting pair -> channel table is
-equi-joined back (null-safely) onto the rows.  That pair table is tiny in
-practice; adaptive execution broadcasts it once its real size is known, and
-otherwise splits skewed pairs in a sort-merge join.
+Channel rules are regular expressions, so they cannot be hash-joined.  A rule
+table of bounded size is compiled into one expression per row: each rule is a
+``CASE`` with literal patterns (compiled once per task, inside generated
+code), the matching labels form an array, and ``explode`` emits one row per
+matching rule (``Other`` when none matches).  This keeps the single scan of
+the events; the table of distinct (source, medium) pairs with their channels
+is produced with a broadcast nested-loop join against the size-checked rules.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from sessionlens.functions.labels import flag_label
 
 # Rule tables above this many rows are not broadcast.
 MAX_BROADCAST_RULES = 10_000
+# Rule tables up to this many rows are compiled into a row expression.
+MAX_EXPRESSION_RULES = 200
 
 ATTRIBUTE_KEYS = ("date", "user_pseudo_id", "session_id")
 
@@ -34,6 +37,38 @@ def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     return F.broadcast(df)
 
 
+def end_anchored(pattern: str) -> str:
+    """A Java regex that matches like ``pattern`` read as a POSIX-style regex.
+
+    Java's ``$`` also matches before a final new line and its ``.`` excludes
+    other line terminators too; here ``$`` outside a character class becomes
+    ``\\z`` (end of text) and ``(?d)`` leaves only the new line special.
+    """
+    out, in_class, escaped = [], False, False
+    for ch in pattern:
+        if escaped:
+            out.append(ch)
+            escaped = False
+        elif ch == "\\":
+            out.append(ch)
+            escaped = True
+        elif in_class:
+            in_class = ch != "]"
+            out.append(ch)
+        elif ch == "[":
+            in_class = True
+            out.append(ch)
+        elif ch == "$":
+            out.append("\\z")
+        else:
+            out.append(ch)
+    return "(?d)" + "".join(out)
+
+
+def _end_anchored_column(pattern: Column) -> Column:
+    return F.concat(F.lit("(?d)"), F.regexp_replace(pattern, r"(?<!\\)\$", r"\\z"))
+
+
 def match_channel_rules(pairs: DataFrame, rules: DataFrame, lower: bool = True) -> DataFrame:
     """Channels of distinct (source, medium) pairs, one row per matching rule.
 
@@ -54,7 +89,9 @@ def match_channel_rules(pairs: DataFrame, rules: DataFrame, lower: bool = True)
     )
     medium = F.lower("medium") if lower else F.col("medium")
     source = F.lower("source") if lower else F.col("source")
-    cond = F.regexp_like(medium, F.col("_mp")) & F.regexp_like(source, F.col("_sp"))
+    cond = F.regexp_like(medium, _end_anchored_column(F.col("_mp"))) & F.regexp_like(
+        source, _end_anchored_column(F.col("_sp"))
+    )
     matched = pairs.join(r, cond, "left")
     return matched.select(
         "source", "medium", F.coalesce(F.col("_cg"), F.lit(OTHER_CHANNEL)).alias("channel_group")
@@ -73,8 +110,28 @@ def join_channel_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
 def assign_channels(df: DataFrame, rules: DataFrame, source: str, medium: str) -> DataFrame:
     """Add ``channel_group`` to ``df`` from its ``source`` and ``medium`` columns.
 
-    Rows fan out to one copy per matching rule; unmatched rows get ``Other``.
+    Matching uses the lower-cased values.  Rows fan out to one copy per
+    matching rule (two rules with one label give two copies); unmatched rows,
+    and rows with a NULL source or medium, get ``Other``.  Rule tables up to
+    :data:`MAX_EXPRESSION_RULES` rows are compiled into the row expression;
+    larger ones are matched on the distinct pairs and joined back.
     """
+    rows = rules.select("medium_pattern", "source_pattern", "channel_group").limit(MAX_EXPRESSION_RULES + 1).collect()
+    if len(rows) > MAX_EXPRESSION_RULES:
+        return _assign_channels_by_join(df, rules, source, medium)
+    med, src = F.lower(F.col(medium)), F.lower(F.col(source))
+    labels = [
+        F.when(med.rlike(end_anchored(r["medium_pattern"])) & src.rlike(end_anchored(r["source_pattern"])),
+               F.lit(r["channel_group"]))
+        for r in rows
+        if r["medium_pattern"] is not None and r["source_pattern"] is not None
+    ]
+    matched = F.array_compact(F.array(*labels)) if labels else F.array().cast("array<string>")
+    groups = F.when(F.size(matched) > 0, matched).otherwise(F.array(F.lit(OTHER_CHANNEL)))
+    return df.withColumn("channel_group", F.explode(groups))
+
+
+def _assign_channels_by_join(df: DataFrame, rules: DataFrame, source: str, medium: str) -> DataFrame:
     pairs = df.select(F.col(source).alias("source"), F.col(medium).alias("medium")).distinct()
     channels = match_channel_rules(pairs, rules).select(
         F.col("source").alias("_ch_source"), F.col("medium").alias("_ch_medium"), "channel_group"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.params import int_param
 from sessionlens.operators.channels import purchase_value
 from sessionlens.operators.events import event_day, event_session_id, ga_session_id
-from sessionlens.operators.counting import conditional_id_counts
+from sessionlens.operators.counting import conditional_id_counts, stacked_id_counts
 
 # (measure, event name) of the daily commerce-step user counts.
 STEP_USER_MEASURES = (
@@ -21,17 +21,14 @@ STEP_USER_MEASURES = (
 
 
 def distinct_counts(events: DataFrame) -> DataFrame:
-    """Distinct users and distinct sessions per event day.
-
-    Two branches, each a (day, id) grouping then a count, joined on the day,
-    rather than two distinct aggregates expanded over every row.
-    """
+    """Distinct users and distinct sessions per event day (one pass, no join)."""
     rows = events.select(
         event_day().alias("date"), "user_pseudo_id", event_session_id().alias("session_id")
     )
-    users = conditional_id_counts(rows, ["date"], "user_pseudo_id", [("users", F.lit(True))], drop_null_ids=False)
-    sessions = conditional_id_counts(rows, ["date"], "session_id", [("sessions", F.lit(True))], drop_null_ids=False)
-    return users.join(sessions, ["date"], "inner").select("date", "users", "sessions")
+    counted = stacked_id_counts(
+        rows, ["date"], [("user_pseudo_id", [("users", F.lit(True))]), ("session_id", [("sessions", F.lit(True))])]
+    )
+    return counted.select("date", "users", "sessions")
 
 
 def conditional_distinct_counts(events: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 Both reports count distinct sessions and users under many conditions.  Spark
 plans ``count(DISTINCT if(cond, id))`` for n conditions as an ``Expand`` that
-copies every input row n+1 times before the shuffle (56 times for the wide
-report).  Here each report instead groups once by (keys, id), OR-ing the
-conditions per id with partial aggregation, and then counts the ids whose
-condition holds.  Sessions and users are separate branches because distinct
-session ids are counted across users; the branches meet in one co-partitioned
-join on the report keys.
+copies every input row n+1 times before the shuffle (57 times for the wide
+report).  Here each session-day row is stacked once as a session id and once
+as a user id, the conditions are OR-ed per (keys, id) with partial
+aggregation, and the ids whose condition holds are counted: one pass over the
+facts, two aggregations, no join.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.config import NOT_SET, ReportConfig, TALL_FUNNEL_START
-from sessionlens.operators.counting import conditional_id_counts
+from sessionlens.operators.counting import stacked_id_counts
 from sessionlens.operators.sessions import (
     DIMENSIONS,
     fill_defaults,
@@ -67,14 +66,8 @@ def funnel_kpis_wide(facts: DataFrame) -> DataFrame:
     keys = ["date", *DIMENSIONS]
     session_conds = _conditions(WIDE_SESSION_STEPS, "sessions")
     user_conds = _conditions(WIDE_USER_STEPS, "users")
-    sessions = conditional_id_counts(filled, keys, "session_id", session_conds, drop_null_ids=False)
-    users = conditional_id_counts(filled, keys, "user_pseudo_id", user_conds)
-    joined = sessions.join(users, keys, "left")
-    return joined.select(
-        *keys,
-        *[F.col(n) for n, _ in session_conds],
-        *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n, _ in user_conds],
-    )
+    counted = stacked_id_counts(filled, keys, [("session_id", session_conds), ("user_pseudo_id", user_conds)])
+    return counted.select(*keys, *[n for n, _ in session_conds], *[n for n, _ in user_conds])
 
 
 TALL_STEPS = (
@@ -119,17 +112,13 @@ def funnel_kpis_tall(events: DataFrame, config: ReportConfig | None = None) -> D
     """
     config = config or ReportConfig(start=TALL_FUNNEL_START)
     rows = tall_session_rows(events, config)
-    sessions = conditional_id_counts(
-        rows, TALL_KEYS, "session_id", [("sessions", F.lit(True))], drop_null_ids=False
-    )
-    users = conditional_id_counts(
+    counted = stacked_id_counts(
         rows,
         TALL_KEYS,
-        "user_pseudo_id",
-        [("total_users", F.lit(True)), *[(n, F.col(f)) for n, f in TALL_STEPS]],
+        [
+            ("session_id", [("sessions", F.lit(True))]),
+            ("user_pseudo_id", [("total_users", F.lit(True)), *[(n, F.col(f)) for n, f in TALL_STEPS]]),
+        ],
     )
-    joined = sessions.join(users, TALL_KEYS, "left")
     counts = ["total_users", "sessions", *[n for n, _ in TALL_STEPS]]
-    return joined.select(
-        *TALL_KEYS, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in counts]
-    )
+    return counted.select(*TALL_KEYS, *counts)
