@@ -46,6 +46,16 @@ def test_no_python_evaluation(spark, sf, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_channel_rules_are_broadcast(spark, sf):
+def test_channel_report_scans_events_once_without_a_join(spark, sf):
     plan = _plan(jobs.channel_revenue_by_day(spark, sf))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_rule_matching_on_pairs_broadcasts_the_rules(spark, sf):
+    plan = _plan(jobs.join_channel_rules(spark, sf))
     assert "BroadcastNestedLoopJoin" in plan
+
+
+def test_wide_kpis_compute_the_facts_once(spark, sf):
+    plan = _plan(jobs.funnel_kpis_wide_frame(spark, sf))
+    assert plan.count("FileScan") == 1
