@@ -417,9 +417,10 @@ def join_registration_flags(spark: SparkSession, data_dir: str, as_of: dt.date |
     """Traffic sessions with their form flags (matched without the date)."""
     events = events_table(spark, data_dir)
     config = _config(as_of)
-    return registration.join_registration_flags(
+    joined = registration.join_registration_flags(
         registration.traffic_sessions(events, config), registration.registration_step_flags(events, config)
     )
+    return joined.drop("is_engaged_session")
 
 
 def join_session_starts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:

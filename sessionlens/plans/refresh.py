@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sessionlens import __version__
 from sessionlens.config import ReportConfig
 from sessionlens.operators import channels, pages, registration, sessions
-from sessionlens.operators.joins import ATTRIBUTE_KEYS
 from sessionlens.plans import funnels
 from sessionlens.sources.writers import path_exists
 
@@ -101,10 +101,6 @@ def _result(spark: SparkSession, markers: list) -> DataFrame:
     return spark.createDataFrame([(m["table_name"], m["row_count"]) for m in markers], RESULT_SCHEMA)
 
 
-def _facts_schema(facts: DataFrame) -> StructType:
-    return facts.schema
-
-
 def refresh_facts_and_kpis(
     spark: SparkSession,
     events: DataFrame,
@@ -160,8 +156,14 @@ def daily_refresh(
         "registration_funnel": lambda: registration.registration_funnel(events, stored, rules, config),
         "product_pages": lambda: pages.product_pages(events, stored, brand_rules, category_labels, config),
     }
-    for table, build in builders.items():
-        markers.append(_ensure(spark, out_dir, table, key, build, resume))
+    # The reports depend only on the stored facts, not on each other: submit
+    # them as concurrent Spark jobs so one report's narrow stages do not
+    # leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = [
+            pool.submit(_ensure, spark, out_dir, table, key, build, resume) for table, build in builders.items()
+        ]
+        markers.extend(f.result() for f in futures)
     return _result(spark, markers)
 
 
@@ -233,7 +235,6 @@ def merge_session_facts(
 
 
 __all__ = [
-    "ATTRIBUTE_KEYS",
     "DAILY_TABLES",
     "commit_table",
     "committed",
