@@ -29,6 +29,7 @@ from sessionlens.operators.events import (
 )
 from sessionlens.operators.joins import join_session_attributes
 from sessionlens.operators.sessions import DIMENSIONS
+from sessionlens.sources.writers import checkpointed
 
 PAGE_MEASURES = ("total_sessions_on_page", "total_page_views", "sessions_that_added_to_cart")
 
@@ -82,8 +83,22 @@ def mark_cart_sessions(events: DataFrame, config: ReportConfig | None = None) ->
     return _with_cart_flag(views, cart_session_ids(rows))
 
 
-def _view_rows(rows: DataFrame, config: ReportConfig) -> DataFrame:
-    return rows.where(F.col("event_name").isin(list(config.page_view_event_names)))
+def _page_session_rows(rows: DataFrame, config: ReportConfig, extra_keys: list[str]) -> DataFrame:
+    """One pass: per (date, page, session and ``extra_keys``) view and cart-add counts.
+
+    Views and the cart set both derive from it, so it is checkpointed in the
+    shared folder once rather than scanning the events twice.
+    """
+    is_view = F.col("event_name").isin(list(config.page_view_event_names))
+    grouped = rows.groupBy("date", "page_location", "session_id", *extra_keys).agg(
+        F.count_if(is_view).alias("views"),
+        F.count_if(F.col("event_name") == "add_to_cart").alias("_carts"),
+    )
+    return checkpointed(grouped)
+
+
+def _carted(pages_seen: DataFrame) -> DataFrame:
+    return pages_seen.where(F.col("_carts") > 0).select("session_id").distinct()
 
 
 def _count_pages(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -133,16 +148,12 @@ def product_pages(
     read '(not set)'.
     """
     config = config or ReportConfig()
-    rows = page_event_rows(events, config)
-    views = (
-        _view_rows(rows, config)
-        .groupBy("date", "user_pseudo_id", "session_id", "page_location", "page_title")
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
+    pages_seen = _page_session_rows(page_event_rows(events, config), config, ["user_pseudo_id", "page_title"])
+    views = pages_seen.where(F.col("views") > 0).drop("_carts")
     with_attrs = join_session_attributes(views, facts, DIMENSIONS).withColumn(
         "page_title", F.coalesce(F.col("page_title"), F.lit(NOT_SET))
     )
-    marked = _with_cart_flag(with_attrs, cart_session_ids(rows))
+    marked = _with_cart_flag(with_attrs, _carted(pages_seen))
     keys = ["date", *DIMENSIONS, "logged_in_status", "page_location", "page_title"]
     counted = classify_pages(_count_pages(marked, keys), brand_rules, category_labels, strict=True)
     return counted.select(
@@ -171,10 +182,12 @@ def product_pages_standalone(
     no usable slug is 'Other Category'.
     """
     config = config or ReportConfig()
-    rows = page_event_rows(events, config, host=False)
     keys = ["date", "market_id", "priority_region", "page_location"]
-    views = _view_rows(rows, config).groupBy(*keys, "session_id").agg(F.count(F.lit(1)).alias("views"))
-    marked = _with_cart_flag(views, cart_session_ids(rows))
+    pages_seen = _page_session_rows(
+        page_event_rows(events, config, host=False), config, ["market_id", "priority_region"]
+    )
+    views = pages_seen.where(F.col("views") > 0).drop("_carts")
+    marked = _with_cart_flag(views, _carted(pages_seen))
     counted = classify_pages(_count_pages(marked, keys), brand_rules, category_labels, strict=False)
     return counted.select(
         "date",
@@ -201,14 +214,10 @@ def brand_page_performance(
     viewed several pages of it.
     """
     config = config or ReportConfig()
-    rows = page_event_rows(events, config)
-    views = (
-        _view_rows(rows, config)
-        .groupBy("date", "page_location", "session_id")
-        .agg(F.count(F.lit(1)).alias("views"))
-    )
+    pages_seen = _page_session_rows(page_event_rows(events, config), config, [])
+    views = pages_seen.where(F.col("views") > 0).drop("_carts")
     classified = classify_pages(views, brand_rules, category_labels, strict=True)
-    marked = _with_cart_flag(classified, cart_session_ids(rows))
+    marked = _with_cart_flag(classified, _carted(pages_seen))
     counted = _count_pages(marked, ["date", "PDP_Brand", "master_category"])
     return counted.select(
         "date",

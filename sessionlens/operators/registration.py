@@ -20,6 +20,7 @@ from sessionlens.functions.params import string_param
 from sessionlens.operators.channels import CHANNEL_DIMENSIONS, channel_event_rows, fill_traffic
 from sessionlens.operators.events import event_day, event_session_id, ga_session_id
 from sessionlens.operators.joins import assign_channels, join_session_attributes
+from sessionlens.sources.writers import checkpointed
 
 FORM_FLAGS = (
     "did_pageview",
@@ -91,17 +92,7 @@ def registration_step_flags(events: DataFrame, config: ReportConfig | None = Non
             normalize_label(string_param("event_params", "registration_existing_cust")).alias("answer"),
         )
     )
-    step, answer = F.col("step"), F.col("answer")
-    existing = step == F.lit("existing customer")
-    tests = {
-        "did_pageview": step == F.lit("pageview"),
-        "did_user_info": step == F.lit("user info"),
-        "did_country_dropdown": step == F.lit("country dropdown"),
-        "did_existing_customer": existing & answer.isNotNull(),
-        "did_registration_complete": step.isin("registration complete", "registration_complete"),
-        "is_customer_true": existing & (answer == F.lit("customer - true")),
-        "is_customer_false": existing & (answer == F.lit("customer - false")),
-    }
+    tests = _form_tests(F.col("step"), F.col("answer"))
     return rows.groupBy("user_pseudo_id", "ga_session_id").agg(
         *[F.bool_or(tests[f]).alias(f) for f in FORM_FLAGS]
     )
@@ -142,6 +133,49 @@ def join_session_starts(sessions: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
 
+def registration_session_rows(events: DataFrame, config: ReportConfig) -> DataFrame:
+    """One pass over the events: per (date, raw traffic, user, session) everything the funnel needs.
+
+    Carries the engaged flag, the session-start count and, over
+    ``registration_step`` events only, the partial form flags (NULL when the
+    group has no such event), so traffic sessions, start counts and form flags
+    all derive from this one aggregate.
+    """
+    rows = channel_event_rows(events, config)
+    is_form = F.col("event_name") == F.lit("registration_step")
+    step = normalize_label(string_param("event_params", "registration_step"))
+    answer = normalize_label(string_param("event_params", "registration_existing_cust"))
+    return rows.groupBy(
+        event_day().alias("date"),
+        F.col("traffic_source.source").alias("source"),
+        F.col("traffic_source.medium").alias("medium"),
+        F.col("traffic_source.name").alias("campaign"),
+        "user_pseudo_id",
+        ga_session_id().cast("string").alias("ga_session_id"),
+        event_session_id().alias("session_id"),
+    ).agg(
+        F.max(F.when(string_param("event_params", "session_engaged") == F.lit("1"), 1).otherwise(0))
+        .cast("int")
+        .alias("is_engaged_session"),
+        F.count_if(F.col("event_name") == F.lit("session_start")).alias("session_start_event_count"),
+        F.count_if(is_form).alias("_form_events"),
+        *[F.bool_or(F.when(is_form, test)).alias(f) for f, test in _form_tests(step, answer).items()],
+    )
+
+
+def _form_tests(step, answer) -> dict:
+    existing = step == F.lit("existing customer")
+    return {
+        "did_pageview": step == F.lit("pageview"),
+        "did_user_info": step == F.lit("user info"),
+        "did_country_dropdown": step == F.lit("country dropdown"),
+        "did_existing_customer": existing & answer.isNotNull(),
+        "did_registration_complete": step.isin("registration complete", "registration_complete"),
+        "is_customer_true": existing & (answer == F.lit("customer - true")),
+        "is_customer_false": existing & (answer == F.lit("customer - false")),
+    }
+
+
 def registration_funnel(
     events: DataFrame, facts: DataFrame, rules: DataFrame, config: ReportConfig | None = None
 ) -> DataFrame:
@@ -152,11 +186,26 @@ def registration_funnel(
     user with n sessions and one start on a day reports n x n starts.
     """
     config = config or ReportConfig()
-    sessions = traffic_sessions(events, config)
+    # Three tables derive from one aggregate; a checkpoint in the shared
+    # folder stores it once instead of scanning the events three times.
+    base = checkpointed(registration_session_rows(events, config))
+    sessions = (
+        fill_traffic(base)
+        .groupBy(*TRAFFIC_KEYS, "ga_session_id", "session_id")
+        .agg(F.max("is_engaged_session").alias("is_engaged_session"))
+    )
+    flags = (
+        base.where(F.col("_form_events") > 0)
+        .groupBy("user_pseudo_id", "ga_session_id")
+        .agg(*[F.bool_or(f).alias(f) for f in FORM_FLAGS])
+    )
+    starts = base.groupBy(*TRAFFIC_KEYS).agg(
+        F.sum("session_start_event_count").alias("session_start_event_count")
+    )
     with_attrs = join_session_attributes(sessions, facts, CHANNEL_DIMENSIONS)
     with_channel = assign_channels(with_attrs, rules, "source", "medium")
-    with_flags = join_registration_flags(with_channel, registration_step_flags(events, config))
-    full = join_session_starts(with_flags, session_start_counts(events, config))
+    with_flags = join_registration_flags(with_channel, flags)
+    full = join_session_starts(with_flags, starts)
     keys = [
         "date",
         *CHANNEL_DIMENSIONS,

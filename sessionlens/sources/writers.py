@@ -33,6 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder, with its lineage cut.
+
+    For an intermediate that several branches of one report read: the
+    branches then read the stored copy instead of each recomputing it, and a
+    lost executor does not force a recompute from the raw events.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's outputs."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
