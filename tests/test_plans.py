@@ -59,3 +59,11 @@ def test_rule_matching_on_pairs_broadcasts_the_rules(spark, sf):
 def test_wide_kpis_compute_the_facts_once(spark, sf):
     plan = _plan(jobs.funnel_kpis_wide_frame(spark, sf))
     assert plan.count("FileScan") == 1
+
+
+def test_facts_aggregate_map_side_before_any_shuffle(spark, sf):
+    plan = jobs.session_facts_frame(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    # bool_or is planned as max over booleans, so every partial step shows partial_max
+    below_first_shuffle = plan[plan.rfind("Exchange"):]
+    assert "partial_max" in below_first_shuffle
+    assert plan.count("partial_max") >= 2 * plan.count("Window")
