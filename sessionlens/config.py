@@ -66,3 +66,24 @@ class ReportConfig:
 
     def with_as_of(self, as_of: dt.date | None) -> "ReportConfig":
         return replace(self, as_of=as_of)
+
+
+def recommended_spark_conf(total_cores: int, input_bytes: int) -> dict[str, str]:
+    """Spark settings for running the reports on a cluster.
+
+    Shuffle partitions start at about 128 MB of input each (at least two per
+    core); adaptive execution then coalesces small partitions, splits skewed
+    join partitions and turns joins against small derived tables into
+    broadcasts once their real size is known.
+    """
+    partitions = max(2 * total_cores, input_bytes // (128 * 1024 * 1024))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }

@@ -382,8 +382,9 @@ def channel_revenue_by_day(spark: SparkSession, data_dir: str, as_of: dt.date |
 
 def order_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The channel e-commerce report, newest day first, then by users descending."""
-    report = channel_ecommerce(spark, data_dir, as_of)
-    return report.orderBy(F.desc("date"), F.desc("users"))
+    from sessionlens.operators.ordering import order_report as ordered
+
+    return ordered(channel_ecommerce(spark, data_dir, as_of), "users")
 
 
 def join_channel_rules(spark: SparkSession, data_dir: str) -> DataFrame:

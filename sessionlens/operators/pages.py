@@ -28,6 +28,7 @@ from sessionlens.operators.events import (
     scan_date_range,
 )
 from sessionlens.operators.joins import join_session_attributes
+from sessionlens.operators.ordering import top_k
 from sessionlens.operators.sessions import DIMENSIONS
 from sessionlens.sources.writers import checkpointed
 
@@ -264,4 +265,4 @@ def top_k_pages(events: DataFrame, k: int = 20, host: str | None = None) -> Data
     counted = urls.where(F.col("page_url").isNotNull()).groupBy("page_url").agg(
         F.count(F.lit(1)).alias("page_views")
     )
-    return counted.orderBy(F.desc("page_views"), F.asc("page_url")).limit(k)
+    return top_k(counted, "page_views", k, ["page_url"])

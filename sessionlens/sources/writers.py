@@ -62,6 +62,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def write_event_shards(events: DataFrame, path: str) -> DataFrame:
+    """Store an event export laid out as ``shard=<suffix>/`` folders and read it back.
+
+    With this layout the reports' shard-window filter becomes partition
+    pruning: whole days outside the window are never listed or opened.
+    """
+    (events.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard").parquet(path))
+    from sessionlens.sources.schema import EVENT_SCHEMA
+
+    return events.sparkSession.read.schema(EVENT_SCHEMA).parquet(path).select(*events.columns)
+
+
 def write_replace(df: DataFrame, path: str) -> DataFrame:
     """Create or wholly replace the table at ``path``; return it read back.
 
