@@ -14,14 +14,15 @@ from sessionlens.functions.params import (
     scalar_param,
     string_param,
 )
+from sessionlens.functions.patterns import end_anchored, matches
 from sessionlens.functions.taxonomy import (
-    brand_rule_column,
-    category_label_column,
-    master_category_column,
+    classify_brand,
+    category_label,
+    master_category,
 )
 from sessionlens.functions.urls import (
     category_slug,
-    classify_page_type,
+    page_type,
     is_my_account_path,
     is_pcp_path,
     is_pdp_path,
@@ -33,11 +34,12 @@ from sessionlens.functions.urls import (
 )
 
 __all__ = [
-    "brand_rule_column",
-    "category_label_column",
+    "classify_brand",
+    "category_label",
     "category_slug",
-    "classify_page_type",
+    "page_type",
     "double_param",
+    "end_anchored",
     "flag_label",
     "int_param",
     "is_my_account_path",
@@ -45,7 +47,8 @@ __all__ = [
     "is_pdp_path",
     "is_search_path",
     "is_solutions_path",
-    "master_category_column",
+    "master_category",
+    "matches",
     "normalize_label",
     "page_path",
     "param_count",

@@ -42,7 +42,7 @@ def _literal_regex(token: str) -> str:
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in token)
 
 
-def brand_rule_column(url, brand_rules: DataFrame) -> Column:
+def classify_brand(url, brand_rules: DataFrame) -> Column:
     """First brand whose token follows ``/categories/<anything>/`` in the raw URL.
 
     Rules are tried by ``rule_order``; matching ignores case and takes the
@@ -78,7 +78,7 @@ def _slug_map(category_labels: DataFrame, value_col: str) -> Column | None:
     return F.create_map(*pairs) if pairs else None
 
 
-def category_label_column(slug, category_labels: DataFrame) -> Column:
+def category_label(slug, category_labels: DataFrame) -> Column:
     """Display label of an exactly matching slug; ``'Other'`` otherwise or for NULL."""
     m = _slug_map(category_labels, "label")
     s = _col(slug)
@@ -87,7 +87,7 @@ def category_label_column(slug, category_labels: DataFrame) -> Column:
     return F.coalesce(F.try_element_at(m, s), F.lit(OTHER_CATEGORY_LABEL))
 
 
-def master_category_column(url, slug, category_labels: DataFrame, strict: bool = True) -> Column:
+def master_category(url, slug, category_labels: DataFrame, strict: bool = True) -> Column:
     """Master group of a page's category slug.
 
     Strict: the slug's group, else ``Other Category`` when there is a slug,

@@ -83,7 +83,7 @@ def category_slug(url) -> Column:
     return F.nullif(F.regexp_extract(_col(url), CATEGORY_SLUG_PATTERN, 1), F.lit(""))
 
 
-def classify_page_type(url) -> Column:
+def page_type(url) -> Column:
     """``'category'`` for a landing page, the last segment of a deeper page, else ``'Other'``.
 
     It reads the raw URL, so ``/categories/a/?utm=1`` is of type ``?utm=1``;

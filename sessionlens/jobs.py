@@ -25,13 +25,13 @@ from sessionlens.config import (
 from sessionlens.functions.labels import flag_label, normalize_label, parse_day, session_key
 from sessionlens.functions.params import int_param, scalar_param, string_param
 from sessionlens.functions.taxonomy import (
-    brand_rule_column,
-    category_label_column,
-    master_category_column,
+    classify_brand,
+    category_label,
+    master_category,
 )
 from sessionlens.functions.urls import (
     category_slug as category_slug_of,
-    classify_page_type,
+    page_type,
     is_my_account_path,
     is_pcp_path,
     is_pdp_path,
@@ -222,20 +222,20 @@ def category_slug_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct URL with its page type."""
-    return _urls(spark, data_dir).select("page_location", classify_page_type("page_location").alias("page_type"))
+    return _urls(spark, data_dir).select("page_location", page_type("page_location").alias("page_type"))
 
 
 def classify_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct URL with its brand by the ordered brand rules."""
     rules = brand_rules_table(spark, data_dir)
-    return _urls(spark, data_dir).select("page_location", brand_rule_column("page_location", rules).alias("PDP_Brand"))
+    return _urls(spark, data_dir).select("page_location", classify_brand("page_location", rules).alias("PDP_Brand"))
 
 
 def category_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct category slug with its display label."""
     labels = category_labels_table(spark, data_dir)
     slugs = _urls(spark, data_dir).select(category_slug_of("page_location").alias("category_slug")).distinct()
-    return slugs.select("category_slug", category_label_column("category_slug", labels).alias("category_lookup"))
+    return slugs.select("category_slug", category_label("category_slug", labels).alias("category_lookup"))
 
 
 def master_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +245,8 @@ def master_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     slug = category_slug_of(url)
     return _urls(spark, data_dir).select(
         "page_location",
-        master_category_column(url, slug, labels, strict=True).alias("master_category_strict"),
-        master_category_column(url, slug, labels, strict=False).alias("master_category_loose"),
+        master_category(url, slug, labels, strict=True).alias("master_category_strict"),
+        master_category(url, slug, labels, strict=False).alias("master_category_loose"),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.config import NOT_SET, OTHER_CHANNEL
 from sessionlens.functions.labels import flag_label
+from sessionlens.functions.patterns import end_anchored, end_anchored_column
 
 # Rule tables above this many rows are not broadcast.
 MAX_BROADCAST_RULES = 10_000
@@ -37,38 +38,6 @@ def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     return F.broadcast(df)
 
 
-def end_anchored(pattern: str) -> str:
-    """A Java regex that matches like ``pattern`` read as a POSIX-style regex.
-
-    Java's ``$`` also matches before a final new line and its ``.`` excludes
-    other line terminators too; here ``$`` outside a character class becomes
-    ``\\z`` (end of text) and ``(?d)`` leaves only the new line special.
-    """
-    out, in_class, escaped = [], False, False
-    for ch in pattern:
-        if escaped:
-            out.append(ch)
-            escaped = False
-        elif ch == "\\":
-            out.append(ch)
-            escaped = True
-        elif in_class:
-            in_class = ch != "]"
-            out.append(ch)
-        elif ch == "[":
-            in_class = True
-            out.append(ch)
-        elif ch == "$":
-            out.append("\\z")
-        else:
-            out.append(ch)
-    return "(?d)" + "".join(out)
-
-
-def _end_anchored_column(pattern: Column) -> Column:
-    return F.concat(F.lit("(?d)"), F.regexp_replace(pattern, r"(?<!\\)\$", r"\\z"))
-
-
 def match_channel_rules(pairs: DataFrame, rules: DataFrame, lower: bool = True) -> DataFrame:
     """Channels of distinct (source, medium) pairs, one row per matching rule.
 
@@ -89,8 +58,8 @@ def match_channel_rules(pairs: DataFrame, rules: DataFrame, lower: bool = True)
     )
     medium = F.lower("medium") if lower else F.col("medium")
     source = F.lower("source") if lower else F.col("source")
-    cond = F.regexp_like(medium, _end_anchored_column(F.col("_mp"))) & F.regexp_like(
-        source, _end_anchored_column(F.col("_sp"))
+    cond = F.regexp_like(medium, end_anchored_column(F.col("_mp"))) & F.regexp_like(
+        source, end_anchored_column(F.col("_sp"))
     )
     matched = pairs.join(r, cond, "left")
     return matched.select(

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from sessionlens.config import NOT_SET, ReportConfig
 from sessionlens.functions.params import string_param
 from sessionlens.functions.taxonomy import (
-    brand_rule_column,
-    category_label_column,
-    master_category_column,
+    classify_brand,
+    category_label,
+    master_category,
 )
-from sessionlens.functions.urls import category_slug, classify_page_type, strip_query
+from sessionlens.functions.urls import category_slug, page_type, strip_query
 from sessionlens.operators.events import (
     event_day,
     event_session_id,
@@ -127,10 +127,10 @@ def classify_pages(
     slug = category_slug(url)
     return df.withColumns(
         {
-            "PDP_Brand": brand_rule_column(url, brand_rules),
-            "category_lookup": category_label_column(slug, category_labels),
-            "master_category": master_category_column(url, slug, category_labels, strict=strict),
-            "page_type": classify_page_type(url),
+            "PDP_Brand": classify_brand(url, brand_rules),
+            "category_lookup": category_label(slug, category_labels),
+            "master_category": master_category(url, slug, category_labels, strict=strict),
+            "page_type": page_type(url),
         }
     )
 
@@ -245,11 +245,11 @@ def page_classification(
     return urls.select(
         "page_location",
         slug.alias("category_slug"),
-        brand_rule_column(url, brand_rules).alias("PDP_Brand"),
-        category_label_column(slug, category_labels).alias("category_lookup"),
-        master_category_column(url, slug, category_labels, strict=True).alias("master_category_strict"),
-        master_category_column(url, slug, category_labels, strict=False).alias("master_category_loose"),
-        classify_page_type(url).alias("page_type"),
+        classify_brand(url, brand_rules).alias("PDP_Brand"),
+        category_label(slug, category_labels).alias("category_lookup"),
+        master_category(url, slug, category_labels, strict=True).alias("master_category_strict"),
+        master_category(url, slug, category_labels, strict=False).alias("master_category_loose"),
+        page_type(url).alias("page_type"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions import (
     category_slug,
-    classify_page_type,
+    page_type,
     flag_label,
     int_param,
     is_pcp_path,
@@ -21,7 +21,7 @@ from sessionlens.functions import (
     strip_origin,
     strip_query,
 )
-from sessionlens.functions.taxonomy import brand_rule_column, category_label_column, master_category_column
+from sessionlens.functions.taxonomy import classify_brand, category_label, master_category
 from tests.events import event, frame, param
 
 
@@ -46,7 +46,7 @@ def test_category_slug_and_page_type(spark):
     paths = ["/categories/a/", "/categories/a", "/categories/a/?utm=1", "/categories/a//",
              "/categories/a/b/c", "/Categories/a/b", None]
     assert _one(spark, paths, category_slug) == ["a", None, "a", "a", "a", None, None]
-    assert _one(spark, paths, classify_page_type) == ["category", "category", "?utm=1", None, "c", "Other", "Other"]
+    assert _one(spark, paths, page_type) == ["category", "category", "?utm=1", None, "c", "Other", "Other"]
 
 
 def test_segment_patterns_end_at_text_end(spark):
@@ -124,10 +124,10 @@ def test_taxonomy_columns(spark):
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     slug = category_slug("u")
     got = df.select(
-        brand_rule_column("u", brands),
-        category_label_column(slug, labels),
-        master_category_column("u", slug, labels, strict=True),
-        master_category_column("u", slug, labels, strict=False),
+        classify_brand("u", brands),
+        category_label(slug, labels),
+        master_category("u", slug, labels, strict=True),
+        master_category("u", slug, labels, strict=False),
     ).collect()
     assert [tuple(r) for r in got] == [
         ("Summit", "Tents", "Camping", "Camping"),
@@ -140,3 +140,13 @@ def test_taxonomy_columns(spark):
         (None, "Other", "Non-Category Page", "Non-Category Page"),
         (None, "Other", "Non-Category Page", "Non-Category Page"),
     ]
+
+
+def test_matches_anchors_at_the_very_end(spark):
+    from sessionlens.functions import matches
+
+    df = spark.createDataFrame([("cpc",), ("cpc\n",), ("a.b",), ("a\nb",), (None,)], "s string")
+    assert [r[0] for r in df.select(matches("s", "^cpc$")).collect()] == [True, False, False, False, None]
+    assert [r[0] for r in df.select(matches("s", "a.b")).collect()] == [False, False, True, False, None]
+    pat = df.select(F.col("s"), F.lit("^cpc$").alias("p"))
+    assert [r[0] for r in pat.select(matches("s", F.col("p"))).collect()] == [True, False, False, False, None]
