@@ -109,6 +109,37 @@ def _assign_channels_by_join(df: DataFrame, rules: DataFrame, source: str, mediu
     return df.join(channels, cond, "inner").drop("_ch_source", "_ch_medium")
 
 
+# Number of join partitions rows with a NULL key are spread over.
+NULL_KEY_SPREAD = 1024
+
+
+def left_join_nullable_keys(
+    left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], right_columns: list[str]
+) -> DataFrame:
+    """Left equi-join with plain equality, salting the rows that have a NULL key.
+
+    ``pairs`` lists (left column, right column).  A NULL key never matches,
+    yet Spark would hash every such row (cookieless hits share one NULL user
+    and session) into a single join task.  An extra key column spreads them:
+    it is a hash of the row (1 to :data:`NULL_KEY_SPREAD`) for NULL-key rows
+    and 0 otherwise, and 0 on every right row, so matching rows still meet
+    and NULL-key rows land on many tasks and pass through unmatched.
+    """
+    null_key = None
+    for lk, _ in pairs:
+        test = left[lk].isNull()
+        null_key = test if null_key is None else (null_key | test)
+    salt = F.when(
+        null_key, F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(NULL_KEY_SPREAD)) + F.lit(1)
+    ).otherwise(F.lit(0).cast("long"))
+    salted = left.withColumn("_null_salt", salt)
+    keyed_right = right.withColumn("_null_salt_r", F.lit(0).cast("long"))
+    cond = [salted[lk] == keyed_right[rk] for lk, rk in pairs]
+    cond.append(salted["_null_salt"] == keyed_right["_null_salt_r"])
+    joined = salted.join(keyed_right, cond, "left")
+    return joined.select(*[salted[c] for c in left.columns], *[keyed_right[c] for c in right_columns])
+
+
 def session_attribute_columns(dimensions) -> list[Column]:
     """Facts columns renamed for joining: filled dimensions and the login label."""
     return [
@@ -130,6 +161,6 @@ def join_session_attributes(df: DataFrame, facts: DataFrame, dimensions) -> Data
         *[F.col(d).alias(f"_f_{d}") for d in dimensions],
         F.col("is_logged_in_session").alias("_f_is_logged_in_session"),
     )
-    cond = [df[k] == right[f"_f_{k}"] for k in ATTRIBUTE_KEYS]
-    joined = df.join(right, cond, "left")
+    right_columns = [c for c in right.columns if c not in {f"_f_{k}" for k in ATTRIBUTE_KEYS}]
+    joined = left_join_nullable_keys(df, right, [(k, f"_f_{k}") for k in ATTRIBUTE_KEYS], right_columns)
     return joined.select(*df.columns, *session_attribute_columns(dimensions))

@@ -27,7 +27,7 @@ from sessionlens.operators.events import (
     filter_hostname,
     scan_date_range,
 )
-from sessionlens.operators.joins import join_session_attributes
+from sessionlens.operators.joins import join_session_attributes, left_join_nullable_keys
 from sessionlens.operators.ordering import top_k
 from sessionlens.operators.sessions import DIMENSIONS
 from sessionlens.sources.writers import checkpointed
@@ -70,7 +70,7 @@ def _with_cart_flag(df: DataFrame, carts: DataFrame) -> DataFrame:
     marked = carts.where(F.col("session_id").isNotNull()).select(
         F.col("session_id").alias("_cart_sid"), F.lit(True).alias("_in_cart")
     )
-    joined = df.join(marked, df["session_id"] == marked["_cart_sid"], "left")
+    joined = left_join_nullable_keys(df, marked, [("session_id", "_cart_sid")], ["_in_cart"])
     return joined.select(*df.columns, F.coalesce(F.col("_in_cart"), F.lit(False)).alias("added_to_cart"))
 
 

@@ -19,7 +19,7 @@ from sessionlens.functions.labels import normalize_label
 from sessionlens.functions.params import string_param
 from sessionlens.operators.channels import CHANNEL_DIMENSIONS, channel_event_rows, fill_traffic
 from sessionlens.operators.events import event_day, event_session_id, ga_session_id
-from sessionlens.operators.joins import assign_channels, join_session_attributes
+from sessionlens.operators.joins import assign_channels, join_session_attributes, left_join_nullable_keys
 from sessionlens.sources.writers import checkpointed
 
 FORM_FLAGS = (
@@ -105,8 +105,10 @@ def join_registration_flags(sessions: DataFrame, flags: DataFrame) -> DataFrame:
         F.col("ga_session_id").alias("_r_sid"),
         *[F.col(f).alias(f"_r_{f}") for f in REPORTED_FORM_FLAGS],
     )
-    cond = (sessions["user_pseudo_id"] == right["_r_user"]) & (sessions["ga_session_id"] == right["_r_sid"])
-    joined = sessions.join(right, cond, "left")
+    flag_columns = [f"_r_{f}" for f in REPORTED_FORM_FLAGS]
+    joined = left_join_nullable_keys(
+        sessions, right, [("user_pseudo_id", "_r_user"), ("ga_session_id", "_r_sid")], flag_columns
+    )
     return joined.select(
         *sessions.columns,
         *[F.coalesce(F.col(f"_r_{f}"), F.lit(False)).alias(f) for f in REPORTED_FORM_FLAGS],
@@ -125,8 +127,7 @@ def join_session_starts(sessions: DataFrame, starts: DataFrame) -> DataFrame:
         *[F.col(k).alias(f"_s_{k}") for k in TRAFFIC_KEYS],
         F.col("session_start_event_count").alias("_s_count"),
     )
-    cond = [sessions[k] == right[f"_s_{k}"] for k in TRAFFIC_KEYS]
-    joined = sessions.join(right, cond, "left")
+    joined = left_join_nullable_keys(sessions, right, [(k, f"_s_{k}") for k in TRAFFIC_KEYS], ["_s_count"])
     return joined.select(
         *sessions.columns,
         F.coalesce(F.col("_s_count"), F.lit(0)).cast("long").alias("session_start_event_count"),
