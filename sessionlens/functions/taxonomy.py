@@ -20,6 +20,8 @@ OTHER_CATEGORY = "Other Category"
 NON_CATEGORY_PAGE = "Non-Category Page"
 # Any page below a category: /categories/<something>/<something>.
 DEEPER_CATEGORY_PATTERN = r"(?diu)/categories/.+/.+"
+# Necessary condition of every brand rule.
+CATEGORY_GUARD_PATTERN = r"(?iu)/categories/"
 
 
 def _col(c) -> Column:
@@ -64,9 +66,10 @@ def classify_brand(url, brand_rules: DataFrame) -> Column:
             test, F.lit(r["brand_label"])
         )
     deeper = u.rlike(DEEPER_CATEGORY_PATTERN)
-    if expr is None:
-        return F.when(deeper, F.lit(NON_BRAND))
-    return expr.when(deeper, F.lit(NON_BRAND))
+    chain = F.when(deeper, F.lit(NON_BRAND)) if expr is None else expr.when(deeper, F.lit(NON_BRAND))
+    # Every rule needs "/categories/" (same flags): one scan of the URL
+    # decides for most pages instead of one per rule.
+    return F.when(u.rlike(CATEGORY_GUARD_PATTERN), chain)
 
 
 def _slug_map(category_labels: DataFrame, value_col: str) -> Column | None:

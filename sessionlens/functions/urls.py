@@ -90,8 +90,10 @@ def page_type(url) -> Column:
     a deeper page whose last segment is empty gives NULL.
     """
     u = _col(url)
+    # Both patterns need the literal "/categories/"; test that first.
     return (
-        F.when(u.rlike(LANDING_PAGE_PATTERN), F.lit("category"))
+        F.when(~u.contains("/categories/"), F.lit("Other"))
+        .when(u.rlike(LANDING_PAGE_PATTERN), F.lit("category"))
         .when(
             u.rlike(DEEPER_PAGE_PATTERN),
             F.nullif(F.regexp_extract(u, LAST_SEGMENT_PATTERN, 1), F.lit("")),
