@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Folder the cluster shares for checkpoints and intermediate tables.
 
-    It is the session's checkpoint directory.  Only when none is configured
-    (a local session, as in tests) is a fresh local folder created and set.
+    It is the session's checkpoint directory.  Only a local session (as in
+    tests) without one gets a fresh local folder; on a cluster a missing
+    ``spark.checkpoint.dir`` is an error, since a machine-local folder would
+    not be visible to the other executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="sessionlens-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
