@@ -102,3 +102,20 @@ def test_merge_equals_full_rebuild(spark, sf):
     merged = jobs.merge_session_facts(spark, sf, AS_OF)
     full = sessions.session_facts(jobs.events_table(spark, sf), ReportConfig(as_of=AS_OF))
     assert _rows(merged) == _rows(full)
+
+
+def test_merge_over_several_new_days_and_repeat_changes_nothing(spark, sf):
+    events = jobs.events_table(spark, sf)
+    base = tempfile.mkdtemp(prefix="merge-")
+    prior = ReportConfig(as_of=dt.date(2025, 12, 20))
+    write_partitioned(sessions.session_facts(events, prior), f"{base}/facts")
+    refresh.shard_inventory(sessions.fact_event_rows(events, prior)).write.parquet(f"{base}/inv-0")
+    untouched_day = dt.date(2025, 7, 1)
+    stored = spark.read.parquet(f"{base}/facts").select(*sessions.FACT_COLUMNS)
+    before = _rows(stored.where(F.col("date") == untouched_day))
+    merged = refresh.merge_session_facts(spark, events, f"{base}/facts", f"{base}/inv-0", f"{base}/inv-1", AS_OF)
+    full = sessions.session_facts(events, ReportConfig(as_of=AS_OF))
+    assert _rows(merged) == _rows(full)
+    assert _rows(merged.where(F.col("date") == untouched_day)) == before
+    again = refresh.merge_session_facts(spark, events, f"{base}/facts", f"{base}/inv-1", f"{base}/inv-2", AS_OF)
+    assert _rows(again) == _rows(full)
