@@ -70,8 +70,10 @@ def stream_session_facts(
     """Keep the session fact table current from the event stream.
 
     Per batch: page-day partials of the in-scope rows are stored under the
-    batch id; every date of every session the batch touched is recomputed from
-    all partials and those date partitions of ``<out_dir>/facts`` replaced.
+    batch id (partitioned by date), with a narrow index of their
+    (user, session, date) keys.  Every date of every session the batch touched
+    is recomputed and those date partitions of ``<out_dir>/facts`` replaced;
+    the index finds the days involved, so only their partial files are read.
     Returns the fact table once the available input is processed.
     """
     from sessionlens.plans.refresh import resolve_as_of
@@ -80,21 +82,33 @@ def stream_session_facts(
     partial_path = f"{out_dir}/partials"
     facts_path = f"{out_dir}/facts"
 
+    index_path = f"{out_dir}/session_days"
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
         expanded = sessions.expanded_event_rows(sessions.fact_event_rows(batch, config))
-        pages = sessions.page_day_rows(expanded).withColumn("batch_id", F.lit(batch_id))
-        pages.write.mode("overwrite").parquet(f"{partial_path}/batch_id={batch_id}")
-        every = batch.sparkSession.read.parquet(partial_path)
-        mine = every.where(F.col("batch_id") == batch_id)
-        keys = mine.select(F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s")).distinct()
-        on_key = every["user_pseudo_id"].eqNullSafe(keys["_u"]) & every["session_id"].eqNullSafe(keys["_s"])
-        dates = every.join(keys, on_key, "left_semi").select("date").distinct()
-        on_dates = every.join(dates, "date", "left_semi").select(
-            F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s")
-        ).distinct()
-        cond = every["user_pseudo_id"].eqNullSafe(on_dates["_u"]) & every["session_id"].eqNullSafe(on_dates["_s"])
-        relevant = every.join(on_dates, cond, "left_semi")
-        facts = session_facts_from_partials(relevant).join(dates, "date", "left_semi")
+        pages = sessions.page_day_rows(expanded)
+        # Overwriting only this batch's folders makes a replayed batch replace, not add.
+        pages.write.mode("overwrite").partitionBy("date").parquet(f"{partial_path}/batch_id={batch_id}")
+        pages.select("user_pseudo_id", "session_id", "date").distinct().write.mode("overwrite").parquet(
+            f"{index_path}/batch_id={batch_id}"
+        )
+        index = spark_.read.parquet(index_path)
+
+        def keys_of(df):
+            return df.select(F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s")).distinct()
+
+        def on_keys(df, keys):
+            cond = df["user_pseudo_id"].eqNullSafe(keys["_u"]) & df["session_id"].eqNullSafe(keys["_s"])
+            return df.join(keys, cond, "left_semi")
+
+        touched = keys_of(index.where(F.col("batch_id") == batch_id))
+        dates = on_keys(index, touched).select("date").distinct()
+        sessions_on_dates = keys_of(index.join(dates, "date", "left_semi"))
+        needed_dates = on_keys(index, sessions_on_dates).select("date").distinct()
+        # Partials are partitioned by date: the semi-join on date prunes files.
+        partials = spark_.read.parquet(partial_path).join(F.broadcast(needed_dates), "date", "left_semi")
+        facts = session_facts_from_partials(on_keys(partials, sessions_on_dates)).join(dates, "date", "left_semi")
         (
             facts.hint("rebalance", "date")
             .write.mode("overwrite")
@@ -129,8 +143,9 @@ def stream_channel_ecommerce(
     """Maintain the standalone channel e-commerce report from the event stream.
 
     Per batch: per (date, market, raw traffic, user) step flags and revenue of
-    the batch are stored under its id, and the report rows of the dates the
-    batch touched are recomputed from all partials (date partitions replaced).
+    the batch are stored under its id, partitioned by date, and the report
+    rows of the dates the batch touched are recomputed from those days'
+    partials of every batch (date partitions replaced).
     """
     from sessionlens.config import STANDALONE_CHANNEL_START
     from sessionlens.functions.params import string_param
@@ -151,12 +166,12 @@ def stream_channel_ecommerce(
             F.col("traffic_source.name").alias("campaign"),
             "user_pseudo_id",
         ).agg(*channels._step_aggregates())
-        part.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{partial_path}/batch_id={batch_id}"
-        )
+        part.write.mode("overwrite").partitionBy("date").parquet(f"{partial_path}/batch_id={batch_id}")
         every = batch.sparkSession.read.parquet(partial_path)
         dates = every.where(F.col("batch_id") == batch_id).select("date").distinct()
-        report = channel_report_from_partials(every.join(dates, "date", "left_semi"), rules)
+        # Partials are partitioned by date: only the touched days' files are read.
+        touched_days = every.join(F.broadcast(dates), "date", "left_semi").drop("batch_id")
+        report = channel_report_from_partials(touched_days, rules)
         (
             report.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -165,7 +180,7 @@ def stream_channel_ecommerce(
         )
 
     _run(source.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
-    schema = channel_report_from_partials(spark.read.parquet(partial_path), rules).schema
+    schema = channel_report_from_partials(spark.read.parquet(partial_path).drop("batch_id"), rules).schema
     cols = ["date", "market_id", "source", "medium", "campaign", "channel_group", *channels.MEASURES]
     return spark.read.schema(schema).parquet(report_path).select(*cols)
 
