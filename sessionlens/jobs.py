@@ -52,7 +52,9 @@ from sessionlens.operators import (
     registration,
     sessions,
 )
-from sessionlens.plans import funnels
+from sessionlens import streaming
+from sessionlens.operators import ordering
+from sessionlens.plans import funnels, refresh
 from sessionlens.sources.readers import (
     read_brand_rules,
     read_category_labels,
@@ -382,9 +384,7 @@ def channel_revenue_by_day(spark: SparkSession, data_dir: str, as_of: dt.date |
 
 def order_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The channel e-commerce report, newest day first, then by users descending."""
-    from sessionlens.operators.ordering import order_report as ordered
-
-    return ordered(channel_ecommerce(spark, data_dir, as_of), "users")
+    return ordering.order_report(channel_ecommerce(spark, data_dir, as_of), "users")
 
 
 def join_channel_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,8 +589,6 @@ def refresh_facts_and_kpis(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """First scheduled job: facts then wide KPIs; returns (table_name, row_count)."""
-    from sessionlens.plans import refresh
-
     out = out_dir or fresh_location(spark, "refresh")
     return refresh.refresh_facts_and_kpis(spark, events_table(spark, data_dir), out, as_of, _source_id(data_dir))
 
@@ -603,8 +601,6 @@ def daily_refresh(
     resume: bool = False,
 ) -> DataFrame:
     """The morning run: facts, wide KPIs, channel, registration and page reports."""
-    from sessionlens.plans import refresh
-
     out = out_dir or fresh_location(spark, "daily")
     return refresh.daily_refresh(
         spark,
@@ -638,8 +634,6 @@ def merge_session_facts(
     stored table misses the last day and every late row that sits in it; the
     merge must bring the table to what a full rebuild for ``as_of`` gives.
     """
-    from sessionlens.plans import refresh
-
     events = events_table(spark, data_dir)
     day = refresh.resolve_as_of(spark, as_of)
     if prior_as_of is None:
@@ -660,15 +654,11 @@ def merge_session_facts(
 
 
 def _stream_source(spark: SparkSession, data_dir: str):
-    from sessionlens.streaming import stream_events
-
-    return stream_events(spark, data_dir, "web_events.parquet")
+    return streaming.stream_events(spark, data_dir, "web_events.parquet")
 
 
 def stream_session_facts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Session facts maintained from the event stream."""
-    from sessionlens import streaming
-
     return streaming.stream_session_facts(
         spark, _stream_source(spark, data_dir), fresh_location(spark, "stream-facts"), as_of
     )
@@ -676,8 +666,6 @@ def stream_session_facts(spark: SparkSession, data_dir: str, as_of: dt.date | No
 
 def stream_channel_ecommerce(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Standalone channel report maintained from the event stream."""
-    from sessionlens import streaming
-
     return streaming.stream_channel_ecommerce(
         spark,
         _stream_source(spark, data_dir),
@@ -689,8 +677,6 @@ def stream_channel_ecommerce(spark: SparkSession, data_dir: str, as_of: dt.date
 
 def stream_hostname_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running events per (shard, hostname) from the event stream."""
-    from sessionlens import streaming
-
     return streaming.stream_hostname_volume(
         spark, _stream_source(spark, data_dir), fresh_location(spark, "stream-hosts")
     )
@@ -698,8 +684,6 @@ def stream_hostname_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_shard_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-shard rows, event-time span and late rows from the event stream."""
-    from sessionlens import streaming
-
     return streaming.stream_shard_arrivals(
         spark, _stream_source(spark, data_dir), fresh_location(spark, "stream-shards")
     )
