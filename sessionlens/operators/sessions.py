@@ -47,6 +47,8 @@ from sessionlens.operators.events import (
 )
 
 SESSION_KEYS = ("date", "user_pseudo_id", "session_id")
+# Salt values over which the cookieless (NULL user and session) key is spread in joins.
+HOT_KEY_SALTS = 64
 PAGE_KEYS = ("user_pseudo_id", "session_id", "join_key")
 DIMENSIONS = (
     "market_id",
@@ -141,8 +143,28 @@ def enrich_item_attributes(events: DataFrame, config: ReportConfig | None = None
     maxima = rows.groupBy(*PAGE_KEYS).agg(
         *[F.max(c).alias(f"enriched_{c}") for c in ITEM_FIELDS]
     ).select(*[F.col(k).alias(f"_m_{k}") for k in PAGE_KEYS], *[f"enriched_{c}" for c in ITEM_FIELDS])
-    cond = [rows[k].eqNullSafe(maxima[f"_m_{k}"]) for k in PAGE_KEYS]
-    joined = rows.join(maxima, cond, "left")
+    # Cookieless hits share a NULL user and session, and null-safe keys make
+    # them match, so one page's cookieless views would meet in one task.  They
+    # get a row-hash salt; the (one row per page) maxima of that key are
+    # replicated once per salt value so every salted row still finds its match.
+    hot_left = rows["user_pseudo_id"].isNull() & rows["session_id"].isNull()
+    salted = rows.withColumn(
+        "_salt",
+        F.when(hot_left, F.pmod(F.xxhash64(*[rows[c] for c in rows.columns]), F.lit(HOT_KEY_SALTS))).otherwise(
+            F.lit(0).cast("long")
+        ),
+    )
+    hot_right = maxima["_m_user_pseudo_id"].isNull() & maxima["_m_session_id"].isNull()
+    spread = maxima.withColumn(
+        "_m_salt",
+        F.explode(
+            F.when(hot_right, F.sequence(F.lit(0).cast("long"), F.lit(HOT_KEY_SALTS - 1).cast("long"))).otherwise(
+                F.array(F.lit(0).cast("long"))
+            )
+        ),
+    )
+    cond = [salted[k].eqNullSafe(spread[f"_m_{k}"]) for k in PAGE_KEYS] + [salted["_salt"] == spread["_m_salt"]]
+    joined = salted.join(spread, cond, "left")
     return joined.select(
         "shard",
         "event_name",

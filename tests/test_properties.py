@@ -105,3 +105,22 @@ def test_facts_do_not_depend_on_partitioning(spark):
     b = sorted(map(tuple, sessions.session_facts(events.repartition(7), config).collect()), key=repr)
     c = sorted(map(tuple, sessions.session_facts(events.coalesce(1), config).collect()), key=repr)
     assert a == b == c
+
+
+def test_salted_enrichment_equals_a_plain_window_on_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    url = "https://www.northtrail.example/categories/tents/p1/"
+    rows = [event("20251201", "view_item", user=None, sid=None, url=url + f"?v={n}",
+                  items=[item(sku=n, category=f"c{n % 4}")]) for n in range(150)]
+    rows += [event("20251202", "page_view", user=None, sid=None, url=url), event("20251201", "page_view", user="1.1", sid=1, url=url)]
+    events = frame(spark, rows)
+    config = ReportConfig(as_of=dt.date(2025, 12, 10))
+    got = sessions.enrich_item_attributes(events, config)
+    base = sessions.expanded_event_rows(sessions.fact_event_rows(events, config))
+    w = Window.partitionBy("user_pseudo_id", "session_id", "join_key")
+    naive = base.select(
+        "shard", "event_name", "user_pseudo_id", "session_id", "join_key", *sessions.ITEM_FIELDS,
+        *[F.max(c).over(w).alias(f"enriched_{c}") for c in sessions.ITEM_FIELDS],
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, naive.collect()), key=repr)
