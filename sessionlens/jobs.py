@@ -350,6 +350,11 @@ def funnel_kpis_wide(spark: SparkSession, data_dir: str, as_of: dt.date | None =
     return _store(funnel_kpis_wide_frame(spark, data_dir, as_of), "funnel_kpis_wide")
 
 
+def funnel_conversion_rates(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Daily add-to-cart, checkout and purchase rates of sessions per segment."""
+    return funnels.funnel_conversion_rates(funnel_kpis_wide_frame(spark, data_dir, as_of))
+
+
 def funnel_kpis_tall(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Tall daily segment funnel over shards from 2025-12-01, stored and read back."""
     kpis = funnels.funnel_kpis_tall(events_table(spark, data_dir), _config(as_of, start=TALL_FUNNEL_START))

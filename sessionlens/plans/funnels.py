@@ -122,3 +122,39 @@ def funnel_kpis_tall(events: DataFrame, config: ReportConfig | None = None) -> D
     )
     counts = ["total_users", "sessions", *[n for n, _ in TALL_STEPS]]
     return counted.select(*TALL_KEYS, *counts)
+
+
+def funnel_conversion_rates(kpis: DataFrame) -> DataFrame:
+    """Daily session conversion per segment, from the wide KPI table.
+
+    One row per (date, segment prefix): sessions summed over the dimension
+    combinations (each session-day falls in exactly one, so the sum counts the
+    day's session-days), and the shares of those sessions that added to cart,
+    checked out and purchased.  A rate is NULL when the segment had no
+    sessions that day.
+    """
+    stacked = F.array(
+        *[
+            F.struct(
+                F.lit(prefix).alias("segment"),
+                F.col(f"{prefix}_sessions").alias("sessions"),
+                F.col(f"{prefix}_atc_sessions").alias("atc_sessions"),
+                F.col(f"{prefix}_checkout_sessions").alias("checkout_sessions"),
+                F.col(f"{prefix}_purchase_sessions").alias("purchase_sessions"),
+            )
+            for prefix, _ in WIDE_SEGMENTS
+        ]
+    )
+    per_segment = kpis.select("date", F.inline(stacked)).groupBy("date", "segment").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("sessions", "atc_sessions", "checkout_sessions", "purchase_sessions")]
+    )
+    has_sessions = F.col("sessions") > 0
+    return per_segment.select(
+        "date",
+        "segment",
+        "sessions",
+        *[
+            F.when(has_sessions, F.col(f"{step}_sessions") / F.col("sessions")).alias(f"{step}_rate")
+            for step in ("atc", "checkout", "purchase")
+        ],
+    )
