@@ -198,3 +198,13 @@ def test_string_sku_and_int_login_are_not_converted(spark):
     fact = sessions.session_facts(frame(spark, rows), ReportConfig(as_of=AS_OF)).first()
     assert fact["item_sku"] is None and fact["product_class"] == "c"
     assert fact["is_logged_in_session"] is False
+
+
+def test_conversion_rates(facts):
+    rows = _by(funnels.funnel_conversion_rates(funnels.funnel_kpis_wide(facts)).collect(), "date", "segment")
+    d1, d2 = dt.date(2025, 12, 1), dt.date(2025, 12, 2)
+    assert (rows[(d1, "overall")]["sessions"], rows[(d1, "overall")]["atc_rate"]) == (2, 0.0)
+    second = rows[(d2, "overall")]
+    assert (second["sessions"], second["atc_rate"], second["checkout_rate"], second["purchase_rate"]) == (1, 1.0, 0.0, 1.0)
+    assert rows[(d1, "pdp")]["sessions"] == 1
+    assert rows[(d1, "logged_in")]["sessions"] == 0 and rows[(d1, "logged_in")]["purchase_rate"] is None
