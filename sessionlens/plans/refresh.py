@@ -25,7 +25,7 @@ from sessionlens import __version__
 from sessionlens.config import ReportConfig
 from sessionlens.operators import channels, pages, registration, sessions
 from sessionlens.plans import funnels
-from sessionlens.sources.writers import path_exists
+from sessionlens.sources.writers import checkpointed, path_exists
 
 MARKER_SCHEMA = StructType(
     [
@@ -190,39 +190,45 @@ def merge_session_facts(
     enrichment across their days, so every date of every (user, session) with
     rows in a new shard is recomputed, from all events of all sessions on those
     dates, and exactly those date partitions are replaced (dynamic overwrite);
-    the others are untouched.  The recompute reads events, never the fact
-    table it overwrites.  The new inventory is written to ``new_inventory_path``.
-    Returns the merged table.
+    the others are untouched.
+
+    Only the new shards are scanned to find the touched sessions; the stored
+    facts (one narrow row per session-day) say on which other days those
+    sessions have rows, so the recompute reads just the shards of those days
+    (partition pruning on a ``shard=`` layout).  The session keys are
+    checkpointed first, so the write never reads the table it overwrites.
+    The new inventory is written to ``new_inventory_path``.  Returns the
+    merged table.
     """
     config = ReportConfig(as_of=resolve_as_of(spark, as_of))
     scoped = sessions.fact_event_rows(events, config)
     inventory = shard_inventory(scoped)
     seen = spark.read.parquet(inventory_path)
-    new_shards = inventory.join(seen, ["shard", "rows"], "left_anti").select("shard")
+    # Shard names are per-day metadata: a bounded list, fine on the driver.
+    new_shards = [r["shard"] for r in inventory.join(seen, ["shard", "rows"], "left_anti").select("shard").collect()]
 
-    keyed = scoped.select(
-        "shard",
-        "user_pseudo_id",
-        sessions.event_session_id().alias("session_id"),
-        sessions.shard_day().alias("date"),
-    )
-    touched = keyed.join(new_shards, "shard", "left_semi").select("user_pseudo_id", "session_id").distinct()
+    def keys(df):
+        return df.select(F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s"))
 
-    def on_session(left, right):
-        return left["user_pseudo_id"].eqNullSafe(right["_u"]) & left["session_id"].eqNullSafe(right["_s"])
+    def on_keys(df, ks):
+        cond = df["user_pseudo_id"].eqNullSafe(ks["_u"]) & df["session_id"].eqNullSafe(ks["_s"])
+        return df.join(ks, cond, "left_semi")
 
-    touched_r = touched.select(F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s"))
-    dates = keyed.join(touched_r, on_session(keyed, touched_r), "left_semi").select("date").distinct()
-    on_dates = keyed.join(dates, "date", "left_semi").select(
-        F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s")
+    fresh = scoped.where(F.col("shard").isin(new_shards)).select(
+        "user_pseudo_id", sessions.event_session_id().alias("session_id"), sessions.shard_day().alias("date")
     ).distinct()
-    rows = scoped.withColumn("_sid", sessions.event_session_id())
-    rows = rows.join(
-        on_dates,
-        rows["user_pseudo_id"].eqNullSafe(on_dates["_u"]) & rows["_sid"].eqNullSafe(on_dates["_s"]),
-        "left_semi",
-    ).drop("_sid")
-    recomputed = sessions.session_facts_from_scoped(rows).join(dates, "date", "left_semi")
+    stored = spark.read.parquet(facts_path).select("date", "user_pseudo_id", "session_id")
+    session_days = stored.unionByName(fresh)
+    touched = keys(fresh).distinct()
+    dates = [r["date"] for r in on_keys(session_days, touched).select("date").distinct().collect()]
+    on_dates = checkpointed(keys(session_days.where(F.col("date").isin(dates))).distinct())
+    needed_days = [r["date"] for r in on_keys(session_days, on_dates).select("date").distinct().collect()]
+    needed_shards = sorted({d.strftime("%Y%m%d") for d in needed_days if d is not None} | set(new_shards))
+
+    rows = scoped.where(F.col("shard").isin(needed_shards)).withColumn("_sid", sessions.event_session_id())
+    cond = rows["user_pseudo_id"].eqNullSafe(on_dates["_u"]) & rows["_sid"].eqNullSafe(on_dates["_s"])
+    rows = rows.join(on_dates, cond, "left_semi").drop("_sid")
+    recomputed = sessions.session_facts_from_scoped(rows).where(F.col("date").isin(dates))
     (
         recomputed.hint("rebalance", "date")
         .write.mode("overwrite")
