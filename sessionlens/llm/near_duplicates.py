@@ -175,10 +175,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     alive = keys.join(near.select("node", (F.col("n") - F.col("common")).alias("own")), "node")
     hubs = alive.groupBy("band").agg(F.min(F.struct("own", "node")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    tried = alive.join(hubs.select("band", F.col("hub.node").alias("b")), "band").select(F.col("node").alias("a"), "b")
-    tried = tried.where("a != b").distinct().join(side("a"), "a").join(side("b"), "b").where(hopeful)
-    best = tried.groupBy("a").agg(F.max(F.struct(estimate("a_bits", "b_bits").alias("e"), "b")).alias("best"))
-    links = stored(_confirmed(best.select("a", "best.b"), sets), "hub-links")
+    met = alive.join(hubs.select("band", F.col("hub.node").alias("b")), "band").select(F.col("node").alias("a"), "b")
+    # the hub met in most bands is the likeliest
+    met = met.where("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
+    best = met.groupBy("a").agg(F.max(F.struct("n", "b")).alias("best")).select("a", "best.b")
+    best = best.join(side("a"), "a").join(side("b"), "b").where(hopeful)
+    links = stored(_confirmed(best.select("a", "b"), sets), "hub-links")
     parts = connected_components(links)
 
     label = F.coalesce("component", "node")
