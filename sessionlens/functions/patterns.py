@@ -34,9 +34,15 @@ def end_anchored(pattern: str) -> str:
     return "(?d)" + "".join(out)
 
 
+# An escaped character, a character class or any other single character.
+_PATTERN_PARTS = r"(?s)\\.|\[(?:\\.|[^\]\\])*\]|."
+
+
 def end_anchored_column(pattern: Column) -> Column:
-    """:func:`end_anchored` for patterns held in a column (unescaped ``$`` only)."""
-    return F.concat(F.lit("(?d)"), F.regexp_replace(pattern, r"(?<!\\)\$", r"\\z"))
+    """:func:`end_anchored` for patterns held in a column."""
+    parts = F.regexp_extract_all(pattern, F.lit(_PATTERN_PARTS), F.lit(0))
+    anchored = F.transform(parts, lambda part: F.when(part == "$", F.lit(r"\z")).otherwise(part))
+    return F.concat(F.lit("(?d)"), F.array_join(anchored, ""))
 
 
 def matches(s, pattern) -> Column:

@@ -25,7 +25,7 @@ from sessionlens.operators.events import (
     filter_hostname,
     scan_date_range,
 )
-from sessionlens.operators.joins import assign_channels
+from sessionlens.operators.joins import assign_channels, traffic_pairs
 from sessionlens.operators.metrics import STEP_USER_MEASURES
 
 # log2 of the number of sketch buckets.
@@ -33,7 +33,9 @@ LG_K = 14
 
 
 def _approx(col) -> F.Column:
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, LG_K)), F.lit(0)).cast("long")
+    # a sketch leaves out empty strings, so every id gets a first character
+    marked = F.concat(F.lit("#"), col)
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, LG_K)), F.lit(0)).cast("long")
 
 
 def approx_daily_users(events: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def approx_channel_users(events: DataFrame, rules: DataFrame, config: ReportConf
         F.bool_or(F.col("event_name") == "purchase").alias("_buyer"),
         F.sum(purchase_value()).alias("_revenue"),
     )
-    with_channel = assign_channels(per_user, rules, "source", "medium")
+    with_channel = assign_channels(per_user, rules, "source", "medium", traffic_pairs(events))
     user = F.col("user_pseudo_id")
     return with_channel.groupBy("date", "market_id", "channel_group").agg(
         _approx(user).alias("approx_users"),

@@ -22,7 +22,7 @@ from sessionlens.operators.events import (
     filter_hostname,
     scan_date_range,
 )
-from sessionlens.operators.joins import assign_channels, join_session_attributes
+from sessionlens.operators.joins import assign_channels, join_session_attributes, traffic_pairs
 
 CHANNEL_DIMENSIONS = ("market_id", "priority_region", "line_of_business")
 # (measure, event name) of the per-step user counts.
@@ -109,7 +109,7 @@ def channel_ecommerce(
     config = config or ReportConfig()
     sessions = session_traffic_rows(channel_event_rows(events, config))
     with_attrs = join_session_attributes(sessions, facts, CHANNEL_DIMENSIONS)
-    with_channel = fill_traffic(assign_channels(with_attrs, rules, "source", "medium"))
+    with_channel = fill_traffic(assign_channels(with_attrs, rules, "source", "medium", traffic_pairs(events)))
     keys = [
         "date",
         *CHANNEL_DIMENSIONS,
@@ -138,7 +138,7 @@ def channel_ecommerce_standalone(
         *_traffic_columns(),
         "user_pseudo_id",
     ).agg(*_step_aggregates())
-    with_channel = fill_traffic(assign_channels(per_user, rules, "source", "medium"))
+    with_channel = fill_traffic(assign_channels(per_user, rules, "source", "medium", traffic_pairs(events)))
     keys = ["date", "market_id", "source", "medium", "campaign", "channel_group"]
     return count_users(with_channel, keys).select(*keys, *MEASURES)
 
@@ -154,7 +154,7 @@ def channel_revenue_by_day(
         *_traffic_columns()[:2],
         "user_pseudo_id",
     ).agg(*_step_aggregates())
-    with_channel = assign_channels(per_user, rules, "source", "medium")
+    with_channel = assign_channels(per_user, rules, "source", "medium", traffic_pairs(events))
     counted = count_users(with_channel, ["date", "channel_group"])
     return counted.select("date", "channel_group", "users", "purchase_users", "revenue")
 
@@ -173,11 +173,3 @@ def session_attribute_rows(
         "event_name",
     )
     return join_session_attributes(rows, facts, DIMENSIONS)
-
-
-def channel_ecommerce_config(as_of=None) -> ReportConfig:
-    return ReportConfig(as_of=as_of)
-
-
-def standalone_config(as_of=None) -> ReportConfig:
-    return ReportConfig(as_of=as_of, start=STANDALONE_CHANNEL_START)

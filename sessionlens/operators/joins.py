@@ -1,12 +1,8 @@
 """Joins shared by the reports: session attributes from the facts, channel rules.
 
-Channel rules are regular expressions, so they cannot be hash-joined.  A rule
-table of bounded size is compiled into one expression per row: each rule is a
-``CASE`` with literal patterns (compiled once per task, inside generated
-code), the matching labels form an array, and ``explode`` emits one row per
-matching rule (``Other`` when none matches).  This keeps the single scan of
-the events; the table of distinct (source, medium) pairs with their channels
-is produced with a broadcast nested-loop join against the size-checked rules.
+Channel rules are regular expressions, so they can't be hash-joined.  They are
+matched on the distinct (source, medium) pairs, which are few, and the channels
+found are joined back by equality.  This is the same for any number of rules.
 """
 
 from __future__ import annotations
@@ -16,28 +12,11 @@ from pyspark.sql import functions as F
 
 from sessionlens.config import NOT_SET, OTHER_CHANNEL
 from sessionlens.functions.labels import flag_label
-from sessionlens.functions.patterns import end_anchored, end_anchored_column
-
-# Rule tables above this many rows are not broadcast.
-MAX_BROADCAST_RULES = 10_000
-# Rule tables up to this many rows are compiled into a row expression.
-MAX_EXPRESSION_RULES = 200
+from sessionlens.functions.patterns import end_anchored_column
 
 ATTRIBUTE_KEYS = ("date", "user_pseudo_id", "session_id")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after proving it has at most ``max_rows`` rows.
-
-    Raises when the bound does not hold: a regex rule table cannot be joined
-    any other way than row by row, so a larger one is a configuration error.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
-    return F.broadcast(df)
-
-
 def match_channel_rules(pairs: DataFrame, rules: DataFrame, lower: bool = True) -> DataFrame:
     """Channels of distinct (source, medium) pairs, one row per matching rule.
 
@@ -47,61 +26,46 @@ def match_channel_rules(pairs: DataFrame, rules: DataFrame, lower: bool = True)
     matching several rules yields one row per rule (labels may repeat); a pair
     matching none yields one ``Other`` row.
     """
-    r = checked_broadcast(
-        rules.select(
-            F.col("medium_pattern").alias("_mp"),
-            F.col("source_pattern").alias("_sp"),
-            F.col("channel_group").alias("_cg"),
-        ),
-        MAX_BROADCAST_RULES,
-        "channel rules",
+    r = rules.select(
+        end_anchored_column(F.col("medium_pattern")).alias("_mp"),
+        end_anchored_column(F.col("source_pattern")).alias("_sp"),
+        F.col("channel_group").alias("_cg"),
     )
     medium = F.lower("medium") if lower else F.col("medium")
     source = F.lower("source") if lower else F.col("source")
-    cond = F.regexp_like(medium, end_anchored_column(F.col("_mp"))) & F.regexp_like(
-        source, end_anchored_column(F.col("_sp"))
-    )
+    cond = F.regexp_like(medium, F.col("_mp")) & F.regexp_like(source, F.col("_sp"))
     matched = pairs.join(r, cond, "left")
     return matched.select(
         "source", "medium", F.coalesce(F.col("_cg"), F.lit(OTHER_CHANNEL)).alias("channel_group")
     )
 
 
-def join_channel_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """Channel of every distinct raw (traffic source, medium) pair of ``events``."""
-    pairs = events.select(
+def traffic_pairs(events: DataFrame) -> DataFrame:
+    """Distinct raw (source, medium) pairs; only those two fields are read."""
+    return events.select(
         F.col("traffic_source.source").alias("source"),
         F.col("traffic_source.medium").alias("medium"),
     ).distinct()
-    return match_channel_rules(pairs, rules)
 
 
-def assign_channels(df: DataFrame, rules: DataFrame, source: str, medium: str) -> DataFrame:
+def join_channel_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Channel of every distinct raw (traffic source, medium) pair of ``events``."""
+    return match_channel_rules(traffic_pairs(events), rules)
+
+
+def assign_channels(
+    df: DataFrame, rules: DataFrame, source: str, medium: str, pairs: DataFrame | None = None
+) -> DataFrame:
     """Add ``channel_group`` to ``df`` from its ``source`` and ``medium`` columns.
 
     Matching uses the lower-cased values.  Rows fan out to one copy per
     matching rule (two rules with one label give two copies); unmatched rows,
-    and rows with a NULL source or medium, get ``Other``.  Rule tables up to
-    :data:`MAX_EXPRESSION_RULES` rows are compiled into the row expression;
-    larger ones are matched on the distinct pairs and joined back.
+    and rows with a NULL source or medium, get ``Other``.  ``pairs`` may give
+    distinct (source, medium) pairs that cover ``df``, where they can be read
+    more cheaply than from ``df`` itself.
     """
-    rows = rules.select("medium_pattern", "source_pattern", "channel_group").limit(MAX_EXPRESSION_RULES + 1).collect()
-    if len(rows) > MAX_EXPRESSION_RULES:
-        return _assign_channels_by_join(df, rules, source, medium)
-    med, src = F.lower(F.col(medium)), F.lower(F.col(source))
-    labels = [
-        F.when(med.rlike(end_anchored(r["medium_pattern"])) & src.rlike(end_anchored(r["source_pattern"])),
-               F.lit(r["channel_group"]))
-        for r in rows
-        if r["medium_pattern"] is not None and r["source_pattern"] is not None
-    ]
-    matched = F.array_compact(F.array(*labels)) if labels else F.array().cast("array<string>")
-    groups = F.when(F.size(matched) > 0, matched).otherwise(F.array(F.lit(OTHER_CHANNEL)))
-    return df.withColumn("channel_group", F.explode(groups))
-
-
-def _assign_channels_by_join(df: DataFrame, rules: DataFrame, source: str, medium: str) -> DataFrame:
-    pairs = df.select(F.col(source).alias("source"), F.col(medium).alias("medium")).distinct()
+    if pairs is None:
+        pairs = df.select(F.col(source).alias("source"), F.col(medium).alias("medium")).distinct()
     channels = match_channel_rules(pairs, rules).select(
         F.col("source").alias("_ch_source"), F.col("medium").alias("_ch_medium"), "channel_group"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sessionlens.operators.joins import assign_channels, left_join_nullable_keys, match_channel_rules
+from sessionlens.operators.joins import assign_channels, left_join_nullable_keys
 
 
 def _sorted(df):
@@ -23,7 +23,7 @@ def test_salted_left_join_equals_plain_left_join(spark):
     assert hot.count() == 201 and hot.where(F.col("val").isNotNull()).count() == 0
 
 
-def test_expression_and_join_channel_paths_agree(spark):
+def test_channels_of_odd_traffic_values(spark):
     # made-up traffic values, with case, white space and NULL variants
     rules = spark.createDataFrame(
         [("^organic$", ".*", "Organic"), ("^cpc$|^ppc$", ".*", "Paid"), ("cpc", "^searchly$", "Paid"),
@@ -36,14 +36,22 @@ def test_expression_and_join_channel_paths_agree(spark):
          ("x", None), ("unknown", "unknown"), ("news", "sms"), ("a", "ppc")],
         "source string, medium string",
     )
-    by_expression = assign_channels(pairs, rules, "source", "medium")
-    by_join = match_channel_rules(pairs, rules)
-    assert _sorted(by_expression) == _sorted(by_join)
     got = {}
-    for r in by_expression.collect():
+    for r in assign_channels(pairs, rules, "source", "medium").collect():
         got.setdefault((r["source"], r["medium"]), []).append(r["channel_group"])
     assert sorted(got[("Searchly", "CPC")]) == ["Paid", "Paid"]
     # the anchored "^cpc$" rule fails on a trailing new line; the unanchored "cpc" rule still matches
     assert got[("searchly", "cpc\n")] == ["Paid"]
     assert got[(None, "cpc")] == ["Other"] and got[("news", "sms")] == ["Other"]
     assert got[("unknown", "unknown")] == ["Unassigned"] and got[("(direct)", "(none)")] == ["Direct"]
+
+
+def test_any_number_of_channel_rules(spark):
+    pairs = spark.createDataFrame([("shop", "m7"), ("shop", "cost$"), ("shop", "none")], "source string, medium string")
+    for count in (1, 300, 20_000):
+        rules = spark.range(count).selectExpr(
+            "concat('^m', id + 7, '$') AS medium_pattern", "'.' AS source_pattern", "concat('C', id + 7) AS channel_group"
+        )
+        dollar = spark.createDataFrame([("cost[$]$", "^shop$", "Paid")], rules.schema)
+        found = assign_channels(pairs, rules.union(dollar), "source", "medium")
+        assert _sorted(found) == [("shop", "cost$", "Paid"), ("shop", "m7", "C7"), ("shop", "none", "Other")]
