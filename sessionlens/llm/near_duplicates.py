@@ -31,7 +31,9 @@ from sessionlens.llm.storage import stored
 
 WORDS = 5
 THRESHOLD = 75
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 40, 5
+#: Minima whose low bits are kept.
+SKETCHED = 128
 #: Least estimate of a pair that is confirmed: 4.5 standard errors below the threshold.
 LEAST_ESTIMATE = 0.55
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -81,7 +83,7 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its set's size and digest, packed low bits and one key for each band."""
-    places = np.arange(BANDS * ROWS, dtype=np.uint64).reshape(4, -1) % np.uint64(32) * np.uint64(2)
+    places = np.arange(SKETCHED, dtype=np.uint64).reshape(4, -1) % np.uint64(32) * np.uint64(2)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles()
@@ -93,7 +95,7 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                     rows.append((doc, 0, None, None, None))
                     continue
                 lowest = _minima(own)
-                bits = np.bitwise_or.reduce((lowest.reshape(4, -1) & np.uint64(3)) << places, axis=1)
+                bits = np.bitwise_or.reduce((lowest[:SKETCHED].reshape(4, -1) & np.uint64(3)) << places, axis=1)
                 bands = np.arange(BANDS, dtype=np.uint64)
                 for column in lowest.reshape(BANDS, ROWS).T:
                     bands = _stir(bands * _MIX + column)
@@ -111,7 +113,7 @@ def estimate(a: str, b: str) -> Column:
     differ = " + ".join(
         f"bit_count((({a}[{i}] ^ {b}[{i}]) | shiftrightunsigned({a}[{i}] ^ {b}[{i}], 1)) & {odd})" for i in range(4)
     )
-    return F.expr(f"1 - ({differ}) / {BANDS * ROWS * 0.75}")
+    return F.expr(f"1 - ({differ}) / {SKETCHED * 0.75}")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -133,6 +133,10 @@ class WordIds:
             plain = [(t or b"").decode("utf-8", "replace") for t in texts]
             found = self.tokenizer.encode_batch(plain, add_special_tokens=False)
             return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        # few texts at a time, so that a new word is missed by few of them
+        return [ids for at in range(0, len(texts), 50) for ids in self._encode(texts[at : at + 50])]
+
+    def _encode(self, texts: list[bytes | None]) -> list[bytes]:
         if len(self.known) > self.limit:
             self.known.clear()
         rows, missing = [], []
