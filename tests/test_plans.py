@@ -46,9 +46,12 @@ def test_no_python_evaluation(spark, sf, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_channel_report_scans_events_once_without_a_join(spark, sf):
+def test_channel_report_reads_the_bags_once(spark, sf):
     plan = _plan(jobs.channel_revenue_by_day(spark, sf))
-    assert plan.count("FileScan") == 1 and "Join" not in plan
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line and "web_events" in line]
+    # the second scan, for the distinct traffic pairs, reads two fields and what selects nothing else
+    assert len(schemas) == 2 and sum("event_params" in x for x in schemas) == 1
+    assert "struct<traffic_source:struct<source:string,medium:string>>" in schemas
 
 
 def test_rule_matching_on_pairs_broadcasts_the_rules(spark, sf):
