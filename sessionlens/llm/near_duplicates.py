@@ -2,9 +2,9 @@
 
 1. Every text becomes a set of hashed word shingles.  Equal sets form one class,
    so exact copies cost one row each and never meet again.
-2. Bands of minima give candidates.  Only the two low bits of each minimum are
-   kept; packed into four numbers, they estimate the similarity of two classes by
-   counting equal pairs of bits, corrected for chance agreement.
+2. Bands of minima give candidates.  Each candidate keeps the two low bits of
+   many minima; packed into whole numbers, they estimate the similarity of two
+   classes by counting equal pairs of bits, corrected for chance agreement.
 3. Likely pairs are confirmed on the full sets.
 
 A group of near copies can hold a third of all classes, so pairs within a bucket
@@ -13,7 +13,7 @@ likeliest bucket *hub*, the member with the fewest shingles of its own.
 Connected classes need no further pairs.  A class with too many
 shingles that no other candidate has can't reach the threshold with anyone and
 drops out by that exact bound.  What may still link different components is then
-tried pair by pair, so no link is lost.
+tried pair by pair, each pair in the first band that it shares, so no link is lost.
 """
 
 from __future__ import annotations
@@ -32,12 +32,18 @@ from sessionlens.llm.storage import stored
 WORDS = 5
 THRESHOLD = 75
 BANDS, ROWS = 40, 5
-#: Minima whose low bits are kept.
-SKETCHED = 128
+#: Minima whose low bits are kept, a multiple of 64.
+SKETCHED = 1024
 #: Least estimate of a pair that is confirmed: 4.5 standard errors below the threshold.
-LEAST_ESTIMATE = 0.55
+LEAST_ESTIMATE = 0.677
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_ODD = np.random.default_rng(7).integers(0, 2**63, (2, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _odd(seed: int, count: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 2**63, (2, count), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_FOR_BANDS, _FOR_BITS = _odd(7, BANDS * ROWS), _odd(8, SKETCHED)
 
 
 def _stir(x: np.ndarray) -> np.ndarray:
@@ -73,17 +79,22 @@ class Shingles:
         return np.unique(mixed)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    lowest = np.full(BANDS * ROWS, 2**32 - 1, np.uint64)
-    for at in range(0, len(shingles), 2048):
-        part = shingles[at : at + 2048, None]
-        np.minimum(lowest, ((part * _ODD[0] + _ODD[1]) >> np.uint64(32)).min(axis=0), out=lowest)
+def _minima(shingles: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    lowest = np.full(hashes.shape[1], 2**32 - 1, np.uint64)
+    for at in range(0, len(shingles), 512):
+        part = shingles[at : at + 512, None]
+        np.minimum(lowest, ((part * hashes[0] + hashes[1]) >> np.uint64(32)).min(axis=0), out=lowest)
     return lowest
 
 
+def _low_bits(shingles: np.ndarray) -> np.ndarray:
+    """The lowest bit of every minimum, packed, and then the second lowest of every one."""
+    lowest = _minima(shingles, _FOR_BITS)
+    return np.packbits(np.stack([lowest & np.uint64(1), lowest >> np.uint64(1) & np.uint64(1)]).astype(bool)).view(np.int64)
+
+
 def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row its set's size and digest, packed low bits and one key for each band."""
-    places = np.arange(SKETCHED, dtype=np.uint64).reshape(4, -1) % np.uint64(32) * np.uint64(2)
+    """Per row its set's size and digest, and one key for each band."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles()
@@ -92,43 +103,39 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 own = shingles.of(text)
                 if not len(own):
-                    rows.append((doc, 0, None, None, None))
+                    rows.append((doc, 0, None, None))
                     continue
-                lowest = _minima(own)
-                bits = np.bitwise_or.reduce((lowest[:SKETCHED].reshape(4, -1) & np.uint64(3)) << places, axis=1)
                 bands = np.arange(BANDS, dtype=np.uint64)
-                for column in lowest.reshape(BANDS, ROWS).T:
+                for column in _minima(own, _FOR_BANDS).reshape(BANDS, ROWS).T:
                     bands = _stir(bands * _MIX + column)
                 digest = blake2b(own.tobytes(), digest_size=16).digest()
-                rows.append((doc, len(own), digest, bits.view(np.int64), bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bits", "bands"])
+                rows.append((doc, len(own), digest, bands.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(sketch, "doc_id long, n_shingles long, digest binary, bits array<long>, bands array<long>")
+    return rows.mapInPandas(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def estimate(a: str, b: str) -> Column:
     """Similarity from packed bits: the share of equal pairs of bits, less what chance gives."""
-    odd = "6148914691236517205L"
-    differ = " + ".join(
-        f"bit_count((({a}[{i}] ^ {b}[{i}]) | shiftrightunsigned({a}[{i}] ^ {b}[{i}], 1)) & {odd})" for i in range(4)
-    )
+    half = SKETCHED // 64
+    differ = " + ".join(f"bit_count(({a}[{i}] ^ {b}[{i}]) | ({a}[{i + half}] ^ {b}[{i + half}]))" for i in range(half))
     return F.expr(f"1 - ({differ}) / {SKETCHED * 0.75}")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Full sets of the wanted classes (``node``, ``doc_id``, ``digest``)."""
+    """Full sets and packed low bits of the wanted classes (``node``, ``doc_id``, ``digest``)."""
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles()
         for batch in batches:
             own = [shingles.of(text) for text in batch["text"]]
             same = [blake2b(x.tobytes(), digest_size=16).digest() == d for x, d in zip(own, batch["digest"])]
-            rows = [(n, x.view(np.int64)) for n, x, s in zip(batch["node"], own, same) if s]
-            yield pd.DataFrame(rows, columns=["node", "shingles"])
+            rows = [(n, x.view(np.int64), _low_bits(x)) for n, x, s in zip(batch["node"], own, same) if s]
+            yield pd.DataFrame(rows, columns=["node", "shingles", "bits"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return texts.join(wanted, "doc_id").mapInPandas(shingle, "node long, shingles array<long>")
+    return texts.join(wanted, "doc_id").mapInPandas(shingle, "node long, shingles array<long>, bits array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -159,16 +166,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     keys = stored(keys.join(shared, "band"), "band-members")
     near = keys.select("node").distinct()
-    near = stored(members.drop("bands").join(near, "node", "left_semi"), "candidates")
+    near = stored(members.join(near, "node", "left_semi"), "candidates")
     sets = stored(_sets(docs, near.select("node", "doc_id", "digest"), id_col, text_col), "shingle-sets")
 
     single = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     single = single.agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
     single = single.groupBy("node").agg(F.count("*").alias("own"))
     common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    near = near.join(single, "node", "left").select("node", "bits", F.col("n_shingles").alias("n"), common.alias("common"))
+    near = near.join(single, "node", "left").select("node", "bands", F.col("n_shingles").alias("n"), common.alias("common"))
     # even if another set held all that is common and nothing else
-    near = stored(near.where(100 * F.col("common") >= THRESHOLD * F.col("n")), "reachable")
+    near = near.where(100 * F.col("common") >= THRESHOLD * F.col("n"))
+    near = stored(near.join(sets.select("node", "bits").dropDuplicates(["node"]), "node"), "reachable")
 
     side = lambda x: near.select(*[F.col(c).alias(x if c == "node" else f"{x}_{c}") for c in near.columns])
     least = F.least("a_common", "b_common")
@@ -193,7 +201,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     seekers = mixed.where("part != main").select("band", F.col("node").alias("a"), F.col("part").alias("a_part"))
     others = mixed.select("band", F.col("node").alias("b"), F.col("part").alias("b_part"))
     seekers, others = seekers.join(side("a"), "a"), others.join(side("b"), "b")
-    rest = seekers.join(others, "band").where(F.col("a_part") != F.col("b_part")).where(hopeful)
+    # zeros where the keys of two bands agree: only the first of them gives the pair
+    first = F.expr("get(a_bands, array_position(zip_with(a_bands, b_bands, (x, y) -> x ^ y), 0L) - 1) = band")
+    rest = seekers.join(others, "band").where(F.col("a_part") != F.col("b_part")).where(hopeful & first)
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = links.unionByName(stored(_confirmed(rest, sets), "other-links"))
     parts = connected_components(links)
