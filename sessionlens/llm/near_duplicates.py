@@ -40,7 +40,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _odd(seed: int, count: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(0, 2**63, (2, count), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    return np.random.default_rng(seed).integers(0, 2**32, (2, count), dtype=np.uint32) | np.uint32(1)
 
 
 _FOR_BANDS, _FOR_BITS = _odd(7, BANDS * ROWS), _odd(8, SKETCHED)
@@ -80,17 +80,17 @@ class Shingles:
 
 
 def _minima(shingles: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    lowest = np.full(hashes.shape[1], 2**32 - 1, np.uint64)
-    for at in range(0, len(shingles), 512):
-        part = shingles[at : at + 512, None]
-        np.minimum(lowest, ((part * hashes[0] + hashes[1]) >> np.uint64(32)).min(axis=0), out=lowest)
+    upper = (shingles >> np.uint64(32)).astype(np.uint32)
+    lowest = np.full(hashes.shape[1], 2**32 - 1, np.uint32)
+    for at in range(0, len(upper), 128):
+        np.minimum(lowest, (upper[at : at + 128, None] * hashes[0] + hashes[1]).min(axis=0), out=lowest)
     return lowest
 
 
 def _low_bits(shingles: np.ndarray) -> np.ndarray:
     """The lowest bit of every minimum, packed, and then the second lowest of every one."""
     lowest = _minima(shingles, _FOR_BITS)
-    return np.packbits(np.stack([lowest & np.uint64(1), lowest >> np.uint64(1) & np.uint64(1)]).astype(bool)).view(np.int64)
+    return np.packbits(np.stack([lowest & 1, lowest >> 1 & 1]).astype(bool)).view(np.int64)
 
 
 def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
