@@ -85,8 +85,8 @@ def _config(as_of: dt.date | None, **kw) -> ReportConfig:
     return ReportConfig(as_of=as_of, **kw)
 
 
-def _store(df: DataFrame, name: str) -> DataFrame:
-    return write_replace(df, fresh_location(df.sparkSession, name))
+def _store(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    return write_replace(df, path or fresh_location(df.sparkSession, name))
 
 
 # --- sources and sinks ---------------------------------------------------------
@@ -102,18 +102,22 @@ def read_channel_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_rules_table(spark, data_dir)
 
 
-def write_report_table(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Store the standalone channel report as a replaced table and read it back."""
+def write_report_table(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, path: str | None = None
+) -> DataFrame:
+    """Store the standalone channel report as the table at ``path``, replacing it, and read it back."""
     report = channels.channel_ecommerce_standalone(
         events_table(spark, data_dir), channel_rules_table(spark, data_dir), _config(as_of, start=STANDALONE_CHANNEL_START)
     )
-    return _store(report, "channel_ecommerce_standalone")
+    return _store(report, "channel_ecommerce_standalone", path)
 
 
-def write_partitioned_facts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Store the session facts partitioned by date (all partitions replaced), read back."""
+def write_partitioned_facts(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, path: str | None = None
+) -> DataFrame:
+    """Store the session facts by date at ``path``, replacing all partitions, and read them back."""
     facts = session_facts_frame(spark, data_dir, as_of)
-    return write_partitioned(facts, fresh_location(spark, "session_facts"), "date")
+    return write_partitioned(facts, path or fresh_location(spark, "session_facts"), "date")
 
 
 # --- event filters and projections ----------------------------------------------
@@ -659,7 +663,8 @@ def merge_session_facts(
 
 
 def _stream_source(spark: SparkSession, data_dir: str):
-    return streaming.stream_events(spark, data_dir, "web_events.parquet")
+    # The pattern lets the stream read a single file as well as a folder of part files.
+    return streaming.stream_events(spark, f"{data_dir}/web_events.parquet*")
 
 
 def stream_session_facts(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:

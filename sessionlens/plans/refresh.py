@@ -2,9 +2,9 @@
 
 Commit protocol.  Every table version is written to a new folder, never over
 an existing one, and is published by a commit marker written only after the
-data (and its row count) are complete.  A reader only follows markers, so a
-run stopped inside a write leaves a folder nobody reads, and the tables of the
-previous run stay current.  A restarted run finds the markers of its own run
+data (and its row count) are complete.  Readers call :func:`read_current`, which
+follows the newest marker of a table's name, so a run stopped inside a write
+leaves a folder nobody reads, and the tables of the previous run stay current.  A restarted run finds the markers of its own run
 key (the inputs and ``as_of``) and skips those tables, rebuilding only what is
 missing.  The facts are written first and read back from storage for the four
 reports, so a failure in the facts stops the run before any report is touched.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +34,8 @@ MARKER_SCHEMA = StructType(
         StructField("path", StringType()),
         StructField("row_count", LongType()),
         StructField("run_key", StringType()),
+        StructField("published", StringType()),
+        StructField("columns", StringType()),
     ]
 )
 RESULT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
@@ -57,12 +60,20 @@ def _marker_dir(out_dir: str, table: str, key: str) -> str:
     return f"{out_dir.rstrip('/')}/_commits/{table}/{key}"
 
 
+def _newest_marker(spark: SparkSession, folder: str):
+    markers = spark.read.schema(MARKER_SCHEMA).option("recursiveFileLookup", "true").json(folder)
+    return markers.orderBy(F.desc("published")).first()
+
+
 def committed(spark: SparkSession, out_dir: str, table: str, key: str):
-    """The commit marker row of ``table`` for run ``key``, or None if not complete."""
-    marker = _marker_dir(out_dir, table, key)
-    if not path_exists(spark, f"{marker}/_SUCCESS"):
-        return None
-    return spark.read.schema(MARKER_SCHEMA).json(marker).first()
+    """The newest commit marker of ``table`` for run ``key``, or None if not complete."""
+    folder = _marker_dir(out_dir, table, key)
+    return _newest_marker(spark, folder) if path_exists(spark, f"{folder}/_SUCCESS") else None
+
+
+def read_current(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The version of ``table`` under ``out_dir`` that was published last."""
+    return read_committed(spark, _newest_marker(spark, f"{out_dir.rstrip('/')}/_commits/{table}"))
 
 
 def commit_table(
@@ -79,15 +90,17 @@ def commit_table(
     if partition_col is not None:
         writer = df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col)
     writer.parquet(path)
-    row_count = spark.read.parquet(path).count()
-    marker = spark.createDataFrame([(table, path, row_count, key)], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(_marker_dir(out_dir, table, key))
+    row_count = spark.read.schema(df.schema).parquet(path).count()
+    published = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+    marker = spark.createDataFrame([(table, path, row_count, key, published, df.schema.json())], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("append").json(_marker_dir(out_dir, table, key))
     return committed(spark, out_dir, table, key)
 
 
-def read_committed(spark: SparkSession, marker, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(marker["path"])
+def read_committed(spark: SparkSession, marker) -> DataFrame:
+    """The table version that ``marker`` names, its columns as they were written."""
+    schema = StructType.fromJson(json.loads(marker["columns"]))
+    return spark.read.schema(schema).parquet(marker["path"]).select(*schema.names)
 
 
 def _ensure(spark, out_dir, table, key, build, resume: bool, partition_col=None):
@@ -119,7 +132,7 @@ def refresh_facts_and_kpis(
     config = ReportConfig(as_of=day)
     facts_frame = sessions.session_facts(events, config)
     facts_marker = _ensure(spark, out_dir, "session_facts", key, lambda: facts_frame, resume, "date")
-    stored = read_committed(spark, facts_marker, facts_frame.schema).select(*facts_frame.columns)
+    stored = read_committed(spark, facts_marker)
     kpi_marker = _ensure(
         spark, out_dir, "funnel_kpis_wide", key, lambda: funnels.funnel_kpis_wide(stored), resume
     )
@@ -149,7 +162,7 @@ def daily_refresh(
     config = ReportConfig(as_of=day)
     facts_frame = sessions.session_facts(events, config)
     markers = [_ensure(spark, out_dir, "session_facts", key, lambda: facts_frame, resume, "date")]
-    stored = read_committed(spark, markers[0], facts_frame.schema).select(*facts_frame.columns)
+    stored = read_committed(spark, markers[0])
     builders = {
         "funnel_kpis_wide": lambda: funnels.funnel_kpis_wide(stored),
         "channel_ecommerce": lambda: channels.channel_ecommerce(events, stored, rules, config),
@@ -170,9 +183,17 @@ def daily_refresh(
 # --- incremental facts ---------------------------------------------------------------
 
 
+#: The event columns that decide a shard's facts.
+FACT_INPUTS = ("event_name", "user_pseudo_id", "event_params", "items", "ecommerce")
+
+
 def shard_inventory(scoped: DataFrame) -> DataFrame:
-    """Rows per shard of the facts' input: the record of what a build has seen."""
-    return scoped.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows and content digest of each shard of the facts' input: what a build has seen.
+
+    The digest adds up a hash of every row, so it doesn't depend on row order.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*FACT_INPUTS))).cast("decimal(20,0)")
+    return scoped.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.sum(content).alias("content"))
 
 
 def merge_session_facts(
@@ -183,29 +204,34 @@ def merge_session_facts(
     new_inventory_path: str,
     as_of: dt.date | None = None,
 ) -> DataFrame:
-    """Upsert newly arrived or changed shards into a stored, date-partitioned fact table.
+    """Bring a stored, date-partitioned fact table up to date with its shards.
 
-    A shard is new when the inventory of the earlier build lacks it or holds a
-    different row count.  Sessions crossing midnight share product
-    enrichment across their days, so every date of every (user, session) with
-    rows in a new shard is recomputed, from all events of all sessions on those
+    A shard counts as changed when the inventory of the earlier build lacks it,
+    holds other content for it, or lists it though its rows are gone.  Sessions crossing midnight share product
+    enrichment across their days, so every date of every (user, session) that has
+    or had rows in a changed shard is recomputed, from all events of all sessions on those
     dates, and exactly those date partitions are replaced (dynamic overwrite);
     the others are untouched.
 
-    Only the new shards are scanned to find the touched sessions; the stored
+    Only the changed shards are scanned to find the touched sessions; the stored
     facts (one narrow row per session-day) say on which other days those
     sessions have rows, so the recompute reads just the shards of those days
     (partition pruning on a ``shard=`` layout).  The session keys are
     checkpointed first, so the write never reads the table it overwrites.
-    The new inventory is written to ``new_inventory_path``.  Returns the
-    merged table.
+    The new inventory replaces ``new_inventory_path``.  Repeating a call gives
+    the same table.  Returns the merged table.
     """
     config = ReportConfig(as_of=resolve_as_of(spark, as_of))
     scoped = sessions.fact_event_rows(events, config)
-    inventory = shard_inventory(scoped)
-    seen = spark.read.parquet(inventory_path)
+    facts_schema = sessions.session_facts_from_scoped(scoped).schema
+    inventory = checkpointed(shard_inventory(scoped))
+    seen = spark.read.schema(inventory.schema).parquet(inventory_path)
     # Shard names are per-day metadata: a bounded list, fine on the driver.
-    new_shards = [r["shard"] for r in inventory.join(seen, ["shard", "rows"], "left_anti").select("shard").collect()]
+    shard_day = sessions.shard_day().alias("day")
+    changed = inventory.join(seen, inventory.columns, "left_anti").select("shard", shard_day).collect()
+    gone_days = [r["day"] for r in seen.join(inventory, "shard", "left_anti").select(shard_day).collect()]
+    new_shards = [r["shard"] for r in changed]
+    changed_days = gone_days + [r["day"] for r in changed]
 
     def keys(df):
         return df.select(F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s"))
@@ -217,9 +243,9 @@ def merge_session_facts(
     fresh = scoped.where(F.col("shard").isin(new_shards)).select(
         "user_pseudo_id", sessions.event_session_id().alias("session_id"), sessions.shard_day().alias("date")
     ).distinct()
-    stored = spark.read.parquet(facts_path).select("date", "user_pseudo_id", "session_id")
+    stored = spark.read.schema(facts_schema).parquet(facts_path).select("date", "user_pseudo_id", "session_id")
     session_days = stored.unionByName(fresh)
-    touched = keys(fresh).distinct()
+    touched = keys(session_days.where(F.col("date").isin(changed_days))).distinct()
     dates = [r["date"] for r in on_keys(session_days, touched).select("date").distinct().collect()]
     on_dates = checkpointed(keys(session_days.where(F.col("date").isin(dates))).distinct())
     needed_days = [r["date"] for r in on_keys(session_days, on_dates).select("date").distinct().collect()]
@@ -236,8 +262,11 @@ def merge_session_facts(
         .partitionBy("date")
         .parquet(facts_path)
     )
-    inventory.write.mode("errorifexists").parquet(new_inventory_path)
-    return spark.read.schema(recomputed.schema).parquet(facts_path).select(*recomputed.columns)
+    for gone in gone_days:  # no row is left to replace these partitions
+        nothing = spark.createDataFrame([], facts_schema).drop("date")
+        nothing.write.mode("overwrite").parquet(f"{facts_path}/date={gone}")
+    inventory.write.mode("overwrite").parquet(new_inventory_path)
+    return spark.read.schema(facts_schema).parquet(facts_path).select(*facts_schema.names)
 
 
 __all__ = [
@@ -246,6 +275,7 @@ __all__ = [
     "committed",
     "daily_refresh",
     "merge_session_facts",
+    "read_current",
     "refresh_facts_and_kpis",
     "resolve_as_of",
     "run_key",

@@ -8,9 +8,10 @@ re-run with the same files and the same batch id.
   cross-day enrichment, which streaming state cannot finalise row by row.
   Each micro-batch instead writes a *partial aggregate* of its rows under its
   own batch id (overwriting only that batch's folder, so a replay replaces
-  rather than adds), then recomputes the result rows it affected from all
-  partials.  Facts partials are maxima and ORs, so re-delivered rows change
-  nothing; channel partials carry sums, and every delivered row counts once.
+  rather than adds).  Partials keep every shard, also those that no report reads
+  yet; the run day applies when the table is built from them at the end of a
+  run.  Facts partials are maxima and ORs, so re-delivered rows change nothing;
+  channel partials carry sums, and every delivered row counts once.
 * The volume monitors are plain stateful aggregations (counts, min, max) in
   complete mode; their state is a row per shard (and host).
 """
@@ -18,16 +19,20 @@ re-run with the same files and the same batch id.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.config import ReportConfig
+from sessionlens.config import STANDALONE_CHANNEL_START, ReportConfig
+from sessionlens.functions.params import string_param
 from sessionlens.operators import channels
 from sessionlens.operators import sessions
-from sessionlens.operators.events import hostname
+from sessionlens.operators.events import event_day, hostname, scan_date_range
 from sessionlens.operators.joins import assign_channels
+from sessionlens.plans.refresh import resolve_as_of
 from sessionlens.sources.schema import EVENT_SCHEMA
+from sessionlens.sources.writers import write_partitioned
 
 
 def stream_events(
@@ -47,12 +52,17 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _partials(spark: SparkSession, path: str):
-    from sessionlens.sources.writers import path_exists
+def _store_partials(source: DataFrame, partials_of: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
+    """Store the partial rows of each new micro-batch; return those of every batch so far."""
+    spark, path = source.sparkSession, f"{out_dir}/partials"
 
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        partials_of(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    # An empty batch first: the folder then has a schema even if no file ever arrives.
+    process(spark.createDataFrame([], EVENT_SCHEMA), -1)
+    _run(source.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
+    return spark.read.parquet(path).drop("batch_id")
 
 
 # --- session facts --------------------------------------------------------------
@@ -60,7 +70,7 @@ def _partials(spark: SparkSession, path: str):
 
 def session_facts_from_partials(partials: DataFrame) -> DataFrame:
     """Final session facts from streamed page-day partials (any number of copies)."""
-    merged = sessions.page_day_rows_merge(partials.drop("batch_id"))
+    merged = sessions.page_day_rows_merge(partials)
     return sessions.rollup_page_days(merged, enrich=True).select(*sessions.FACT_COLUMNS)
 
 
@@ -69,57 +79,19 @@ def stream_session_facts(
 ) -> DataFrame:
     """Keep the session fact table current from the event stream.
 
-    Per batch: page-day partials of the in-scope rows are stored under the
-    batch id (partitioned by date), with a narrow index of their
-    (user, session, date) keys.  Every date of every session the batch touched
-    is recomputed and those date partitions of ``<out_dir>/facts`` replaced;
-    the index finds the days involved, so only their partial files are read.
-    Returns the fact table once the available input is processed.
+    Each batch adds its page-day rows to the partials.  Once the available
+    input is processed, ``<out_dir>/facts`` is replaced by the facts of all
+    shards before ``as_of`` and returned.  Shards from ``as_of`` on wait in the
+    partials for a later run.
     """
-    from sessionlens.plans.refresh import resolve_as_of
-
-    config = ReportConfig(as_of=resolve_as_of(spark, as_of))
-    partial_path = f"{out_dir}/partials"
-    facts_path = f"{out_dir}/facts"
-
-    index_path = f"{out_dir}/session_days"
+    day, scope = resolve_as_of(spark, as_of), ReportConfig(as_of=dt.date.max)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        expanded = sessions.expanded_event_rows(sessions.fact_event_rows(batch, config))
-        pages = sessions.page_day_rows(expanded)
-        # Overwriting only this batch's folders makes a replayed batch replace, not add.
-        pages.write.mode("overwrite").partitionBy("date").parquet(f"{partial_path}/batch_id={batch_id}")
-        pages.select("user_pseudo_id", "session_id", "date").distinct().write.mode("overwrite").parquet(
-            f"{index_path}/batch_id={batch_id}"
-        )
-        index = spark_.read.parquet(index_path)
-
-        def keys_of(df):
-            return df.select(F.col("user_pseudo_id").alias("_u"), F.col("session_id").alias("_s")).distinct()
-
-        def on_keys(df, keys):
-            cond = df["user_pseudo_id"].eqNullSafe(keys["_u"]) & df["session_id"].eqNullSafe(keys["_s"])
-            return df.join(keys, cond, "left_semi")
-
-        touched = keys_of(index.where(F.col("batch_id") == batch_id))
-        dates = on_keys(index, touched).select("date").distinct()
-        sessions_on_dates = keys_of(index.join(dates, "date", "left_semi"))
-        needed_dates = on_keys(index, sessions_on_dates).select("date").distinct()
-        # Partials are partitioned by date: the semi-join on date prunes files.
-        partials = spark_.read.parquet(partial_path).join(F.broadcast(needed_dates), "date", "left_semi")
-        facts = session_facts_from_partials(on_keys(partials, sessions_on_dates)).join(dates, "date", "left_semi")
-        (
-            facts.hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(facts_path)
-        )
+    def page_days(batch: DataFrame) -> DataFrame:
+        return sessions.page_day_rows(sessions.expanded_event_rows(sessions.fact_event_rows(batch, scope)))
 
-    _run(source.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
-    schema = session_facts_from_partials(spark.read.parquet(partial_path)).schema
-    return spark.read.schema(schema).parquet(facts_path).select(*sessions.FACT_COLUMNS)
+    partials = _store_partials(source, page_days, out_dir)
+    due = partials.where(F.col("date").isNull() | (F.col("date") < F.lit(day)))
+    return write_partitioned(session_facts_from_partials(due), f"{out_dir}/facts")
 
 
 # --- channel e-commerce ------------------------------------------------------------
@@ -142,23 +114,16 @@ def stream_channel_ecommerce(
 ) -> DataFrame:
     """Maintain the standalone channel e-commerce report from the event stream.
 
-    Per batch: per (date, market, raw traffic, user) step flags and revenue of
-    the batch are stored under its id, partitioned by date, and the report
-    rows of the dates the batch touched are recomputed from those days'
-    partials of every batch (date partitions replaced).
+    Each batch adds the step flags and revenue of every (shard, date, market,
+    raw traffic, user) to the partials.  Once the available input is processed,
+    ``<out_dir>/report`` is replaced by the report over all shards before
+    ``as_of`` and returned.
     """
-    from sessionlens.config import STANDALONE_CHANNEL_START
-    from sessionlens.functions.params import string_param
-    from sessionlens.operators.events import event_day
-    from sessionlens.plans.refresh import resolve_as_of
-
-    config = ReportConfig(as_of=resolve_as_of(spark, as_of), start=STANDALONE_CHANNEL_START)
-    partial_path = f"{out_dir}/partials"
-    report_path = f"{out_dir}/report"
+    day, scope = resolve_as_of(spark, as_of), ReportConfig(as_of=dt.date.max, start=STANDALONE_CHANNEL_START)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = channels.channel_event_rows(batch, config, host=False)
-        part = rows.groupBy(
+    def user_steps(batch: DataFrame) -> DataFrame:
+        return channels.channel_event_rows(batch, scope, host=False).groupBy(
+            "shard",
             event_day().alias("date"),
             string_param("event_params", "market_id").alias("market_id"),
             F.col("traffic_source.source").alias("source"),
@@ -166,23 +131,9 @@ def stream_channel_ecommerce(
             F.col("traffic_source.name").alias("campaign"),
             "user_pseudo_id",
         ).agg(*channels._step_aggregates())
-        part.write.mode("overwrite").partitionBy("date").parquet(f"{partial_path}/batch_id={batch_id}")
-        every = batch.sparkSession.read.parquet(partial_path)
-        dates = every.where(F.col("batch_id") == batch_id).select("date").distinct()
-        # Partials are partitioned by date: only the touched days' files are read.
-        touched_days = every.join(F.broadcast(dates), "date", "left_semi").drop("batch_id")
-        report = channel_report_from_partials(touched_days, rules)
-        (
-            report.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(report_path)
-        )
 
-    _run(source.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
-    schema = channel_report_from_partials(spark.read.parquet(partial_path).drop("batch_id"), rules).schema
-    cols = ["date", "market_id", "source", "medium", "campaign", "channel_group", *channels.MEASURES]
-    return spark.read.schema(schema).parquet(report_path).select(*cols)
+    due = scan_date_range(_store_partials(source, user_steps, out_dir), STANDALONE_CHANNEL_START, day)
+    return write_partitioned(channel_report_from_partials(due, rules), f"{out_dir}/report")
 
 
 # --- monitors ---------------------------------------------------------------------

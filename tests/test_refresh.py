@@ -13,6 +13,7 @@ from sessionlens.operators import sessions
 from sessionlens.plans import refresh
 from sessionlens.sources.writers import write_partitioned, write_replace
 from tests.conftest import data_root
+from tests.events import event, frame
 
 AS_OF = dt.date(2026, 1, 9)
 
@@ -119,3 +120,37 @@ def test_merge_over_several_new_days_and_repeat_changes_nothing(spark, sf):
     assert _rows(merged.where(F.col("date") == untouched_day)) == before
     again = refresh.merge_session_facts(spark, events, f"{base}/facts", f"{base}/inv-1", f"{base}/inv-2", AS_OF)
     assert _rows(again) == _rows(full)
+
+
+def test_merge_follows_corrected_and_vanished_shards_from_an_empty_table(spark):
+    base, day = tempfile.mkdtemp(prefix="fix-"), dt.date(2025, 12, 10)
+    first = [event(day="20251201"), event(day="20251202", user="2.2"), event(day="20251203", user="3.3")]
+    corrected = [first[0], event(day="20251202", user="2.9", name="purchase")]  # same count on the 2nd, no 3rd
+    none = sessions.fact_event_rows(frame(spark, []), ReportConfig(as_of=day))
+    write_partitioned(sessions.session_facts_from_scoped(none), f"{base}/facts")
+    refresh.shard_inventory(none).write.parquet(f"{base}/inventory-0")
+    for step, rows in enumerate([first, corrected, corrected]):
+        events = frame(spark, rows)
+        seen = [f"{base}/inventory-{min(step, 1)}", f"{base}/inventory-{min(step, 1) + 1}"]
+        merged = refresh.merge_session_facts(spark, events, f"{base}/facts", *seen, day)
+        assert _rows(merged) == _rows(sessions.session_facts(events, ReportConfig(as_of=day)))
+
+
+def test_current_table_is_the_one_published_last(spark):
+    out = tempfile.mkdtemp(prefix="current-")
+    run = lambda rows, day: refresh.refresh_facts_and_kpis(spark, frame(spark, rows), out, day).collect()
+    current = lambda: refresh.read_current(spark, out, "session_facts").select("user_pseudo_id").collect()
+    assert run([], dt.date(2025, 12, 5))[0]["row_count"] == 0
+    assert current() == []
+    run([event()], dt.date(2025, 12, 6))
+    run([event(user="2.2")], dt.date(2025, 12, 6))
+    assert [r[0] for r in current()] == ["2.2"]
+
+
+def test_report_jobs_replace_the_table_at_a_given_path(spark, sf):
+    base = tempfile.mkdtemp(prefix="replaced-")
+    for job in (jobs.write_report_table, jobs.write_partitioned_facts):
+        path = f"{base}/{job.__name__}"
+        once = job(spark, sf, AS_OF, path).count()
+        job(spark, sf, AS_OF, path)
+        assert spark.read.parquet(path).count() == once

@@ -12,6 +12,7 @@ from sessionlens import jobs, streaming
 from sessionlens.config import ReportConfig, STANDALONE_CHANNEL_START
 from sessionlens.operators import channels, sessions
 from tests.conftest import data_root
+from tests.events import event, frame
 
 AS_OF = dt.date(2026, 1, 9)
 
@@ -88,3 +89,18 @@ def test_stream_monitors_with_restart(spark, landing):
         F.count(F.lit(1)), F.min("event_timestamp"), F.max("event_timestamp"), F.count_if(late)
     )
     assert _rows(shards) == _rows(shard_expected)
+
+
+def test_streams_keep_shards_for_a_later_run_day(spark):
+    """The first run day precedes every shard; a later one brings their rows without new files."""
+    base = tempfile.mkdtemp(prefix="later-")
+    events = frame(spark, [event(day="20251201"), event(day="20251202", user="2.2"), event(day="20251203", user="3.3")])
+    events.repartition(2).write.parquet(f"{base}/web_events.parquet")  # a table of part files
+    rules = spark.createDataFrame([], "rule_order int, channel_group string, source_pattern string, medium_pattern string")
+    source = lambda: streaming.stream_events(spark, f"{base}/web_events.parquet*")
+    facts = lambda day: streaming.stream_session_facts(spark, source(), f"{base}/facts", day)
+    assert facts(dt.date(2025, 12, 1)).count() == 0
+    assert [r[0] for r in facts(dt.date(2025, 12, 3)).select("user_pseudo_id").sort("date").collect()] == ["1.1", "2.2"]
+    report = lambda day: streaming.stream_channel_ecommerce(spark, source(), rules, f"{base}/channels", day)
+    assert report(dt.date(2025, 12, 1)).count() == 0
+    assert report(dt.date(2025, 12, 4)).select("date").distinct().count() == 3
