@@ -11,6 +11,7 @@ slot by seeking to ``slot % per_shard * stride``.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -97,7 +98,7 @@ def write_training_order(
     count = -(-total // size)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Documents cut where sequences end; without ids when the input has none."""
+        """Documents cut where sequences end, their ids packed for the shuffle; without ids when the input has none."""
         for batch in batches:
             rows, parts = [], []
             ids = batch["ids"] if "ids" in batch else repeat(None)
@@ -105,7 +106,7 @@ def write_training_order(
                 for sequence in range(start // size, (start + length - 1) // size + 1):
                     a, b = max(start, sequence * size) - start, min(start + length, (sequence + 1) * size) - start
                     rows.append((doc, a, b - a, sequence, (start + a) % size))
-                    parts.append(own and own[a * width : b * width])
+                    parts.append(own and zlib.compress(own[a * width : b * width], 1))
             out = pd.DataFrame(rows, columns=["doc_id", "doc_start", "length", "slot", "offset"])
             out["slot"] = feistel_slots(out["slot"].to_numpy(), count, key)
             yield out.assign(ids=parts) if "ids" in batch else out
@@ -124,7 +125,7 @@ def write_training_order(
                 if not offset and record:  # the last one may be short
                     done.append(bytes(record).ljust(size * width, b"\0"))
                     record.clear()
-                record += ids
+                record += zlib.decompress(ids)
             yield pd.DataFrame({"value": done})
         if record:
             yield pd.DataFrame({"value": [bytes(record).ljust(size * width, b"\0")]})
