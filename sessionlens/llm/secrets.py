@@ -33,11 +33,23 @@ _KEYWORD = "(" + "|".join(
     for word in ("password", "passwd", "secret", "token", "api_?key")
 ) + ")"
 
+#: A private key from its BEGIN line to its END line.  Where that is missing, the key
+#: ends with the last header, long run of base64 (also with written-out line breaks,
+#: quotes or comment signs between runs) or line of nothing but base64.
+_PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    "[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----|(?:"
+    r"\s*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+"
+    r"""|[\s"'>,;+#*|-]*+[A-Za-z0-9+/=\\]{20,}+"""
+    r"|[ \t]*+\r?\n[ \t>]*+[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n]|$))"
+    ")*+)"
+)
+
 RULES = (
     Rule("assign", _KEYWORD + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
     Rule("access", "AKIA[A-Z0-9]+", 20),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("github", "gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),

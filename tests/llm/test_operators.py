@@ -230,6 +230,32 @@ def test_secrets_and_their_removal(spark, none):
     assert find_secrets(none).count() == 0
 
 
+def test_private_keys_are_secret_to_their_end(spark):
+    # made-up keys: random base64, not of any real key
+    rng = random.Random(2)
+    lines = ["".join(rng.choices("abcXYZ0189+/", k=64)) for _ in range(5)] + ["Qw9/x+=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    keys = [
+        "\n".join([begin, *lines, end]),
+        "\r\n".join([begin, *headers, *lines, end]),
+        "\\n".join([begin, *lines, end]),
+        " ".join([begin, *lines, end]),
+        "\n".join([begin, *lines]),
+        "\n".join([begin, *headers, *lines]),
+        "\\n".join([begin, *lines]),
+        "\n".join([begin, *lines[:5] * 4000]),
+        "\n".join([begin, *lines[:5] * 4000, end]),
+        begin,
+    ]
+    texts = [f"before {key}\nand the text after it" for key in keys] + [f"before {keys[4]}\n{keys[0]}\nand the text after it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = dict(map(tuple, redact_secrets(find_secrets(docs)).collect()))
+    assert clean == dict.fromkeys(range(len(keys)), "before [SECRET]\nand the text after it") | {
+        len(keys): "before [SECRET]\n[SECRET]\nand the text after it"
+    }
+
+
 def test_trigram_queries():
     assert trigram_query("(cat|dogs)[0-9]+") == [frozenset({"cat"}), frozenset({"dog", "ogs"})]
     assert trigram_query("[a-f]+") == [] == trigram_query("ab?c?")
