@@ -4,9 +4,9 @@ Every template is a set of words.  Its words are ordered by how often the whole
 corpus holds them, rarest first.  A block of text that contains enough of the
 template must hold one of its first few words (prefix filter), so only places of
 those are looked at; blocks with too few words are skipped (length filter).  A
-block is a window of twice a template's length, and blocks start every
-template length, so that any shorter passage lies within one.  Phrases ask for
-all their words, and then for the words standing one after another.
+block is a window of twice a template's length.  Every block around such a place
+is tried, so a passage of up to that length is found wherever it stands.  Phrases
+ask for all their words, and then for the words standing one after another.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ def license_notices(
 
     ``places`` lists each phrase found as (``start``, ``label``), words counted
     from 0; ``blocks`` lists blocks that hold at least ``share`` of a template's
-    distinct words as (``start``, ``label``, ``score``).  Null and empty texts
+    distinct words as (``start``, ``label``, ``score``), the best one around each
+    rare word, and of equal ones the last.  Null and empty texts
     have no words and empty lists.  Columns with these names are replaced.
     """
     known = sorted({w for t in templates for w in t.words})
@@ -86,10 +87,14 @@ def license_notices(
             continue
         n = len(t.words)
         near = f"filter(__hits, i -> __words[i] IN ({', '.join(repr(w) for w in first)}))"
-        starts = f"array_distinct(flatten(transform({near}, i -> array(i div {n} * {n}, greatest(i div {n} - 1, 0) * {n}))))"
-        held = f"size(array_intersect({_literal(ordered)}, slice(__words, int(b) + 1, {2 * n})))"
-        scored = f"transform({starts}, b -> struct(int(b) AS start, '{t.label}' AS label, {held} / {len(ordered)}D AS score))"
-        blocks.append(f"filter({scored}, x -> x.score * {len(ordered)} >= {need})")
+        held = lambda start, length: f"size(array_intersect({_literal(ordered)}, slice(__words, {start} + 1, {length})))"
+        # all that any block with this word can hold
+        near = f"filter({near}, i -> {held(f'greatest(i - {2 * n - 1}, 0)', f'least(i, {2 * n - 1}) + {2 * n}')} >= {need})"
+        # a block that starts with another word holds no more than the next one that starts with a word of the template
+        starts = f"filter(sequence(greatest(i - {2 * n - 1}, 0), i), b -> array_contains({_literal(ordered)}, __words[b]))"
+        best = f"array_max(transform({starts}, b -> struct({held('b', 2 * n)} AS held, b AS start)))"
+        found = f"filter(array_distinct(transform({near}, i -> {best})), x -> x.held >= {need})"
+        blocks.append(f"transform({found}, x -> struct(x.start AS start, '{t.label}' AS label, x.held / {len(ordered)}D AS score))")
     rows = docs.withColumn("__words", words_of(F.col(f"`{text_col}`")))
     hit = F.filter(F.transform("__words", lambda w, i: F.when(w.isin(sorted(rare)), i)), lambda i: i.isNotNull())
     rows = rows.withColumn("__hits", hit)

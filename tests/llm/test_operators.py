@@ -209,6 +209,16 @@ def test_license_phrases_and_similar_blocks(spark, none):
     assert license_notices(none).count() == 0
 
 
+def test_license_notices_with_extra_words_are_found_anywhere(spark):
+    notices = {
+        "cc-by-sa": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "gpl-3": "licensed under the terms of the GNU General Public License version 3",
+    }
+    rows = [(i, label, "word " * i + text + " word" * 20) for label, text in notices.items() for i in range(20)]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, label string, text string")).collect()
+    assert [(r.doc_id, r.label, [tuple(b) for b in r.blocks]) for r in found] == [(i, x, [(i, x, 1.0)]) for i, x, _ in rows]
+
+
 def test_secrets_and_their_removal(spark, none):
     # made-up credentials
     texts = [
