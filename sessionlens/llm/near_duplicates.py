@@ -2,7 +2,7 @@
 
 1. Every text becomes a set of hashed word shingles.  Equal sets form one class,
    so exact copies cost one row each and never meet again.
-2. Bands of minima give candidates.  Each candidate keeps the two low bits of
+2. Bands of minima give candidates.  Each candidate keeps two bits of
    many minima; packed into whole numbers, they estimate the similarity of two
    classes by counting equal pairs of bits, corrected for chance agreement.
 3. Likely pairs are confirmed on the full sets.
@@ -32,7 +32,7 @@ from sessionlens.llm.storage import stored
 WORDS = 5
 THRESHOLD = 75
 BANDS, ROWS = 40, 5
-#: Minima whose low bits are kept, a multiple of 64.
+#: Minima of which two bits are kept, a multiple of 64.
 SKETCHED = 1024
 #: Least estimate of a pair that is confirmed: 4.5 standard errors below the threshold.
 LEAST_ESTIMATE = 0.677
@@ -88,8 +88,12 @@ def _minima(shingles: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _low_bits(shingles: np.ndarray) -> np.ndarray:
-    """The lowest bit of every minimum, packed, and then the second lowest of every one."""
-    lowest = _minima(shingles, _FOR_BITS)
+    """Two bits of every minimum: the first of every one, packed, and then the second of every one.
+
+    The minima are mixed first: their own low bits would agree under every hash
+    function or under none, as they depend on the low bits of the shingles alone.
+    """
+    lowest = _stir(_minima(shingles, _FOR_BITS) + np.arange(1, SKETCHED + 1, dtype=np.uint64) * _MIX)
     return np.packbits(np.stack([lowest & 1, lowest >> 1 & 1]).astype(bool)).view(np.int64)
 
 

@@ -78,6 +78,16 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_short_near_copies_are_linked(spark):
+    # 3 of 4 shingles shared: exactly the threshold
+    rows = []
+    for i in range(0, 400, 2):
+        words = [f"w{i}x{k}" for k in range(8)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:7] if i % 4 else words[1:]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
