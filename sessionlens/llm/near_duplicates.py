@@ -97,27 +97,28 @@ def _low_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.stack([lowest & 1, lowest >> 1 & 1]).astype(bool)).view(np.int64)
 
 
-def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row its set's size and digest, and one key for each band."""
+def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """Per row its number, its set's size and digest, and one key for each band."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for doc, row, text in zip(batch["doc_id"], batch["row"], batch["text"]):
                 own = shingles.of(text)
                 if not len(own):
-                    rows.append((doc, 0, None, None))
+                    rows.append((doc, row, 0, None, None))
                     continue
                 bands = np.arange(BANDS, dtype=np.uint64)
                 for column in _minima(own, _FOR_BANDS).reshape(BANDS, ROWS).T:
                     bands = _stir(bands * _MIX + column)
                 digest = blake2b(own.tobytes(), digest_size=16).digest()
-                rows.append((doc, len(own), digest, bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands"])
+                rows.append((doc, row, len(own), digest, bands.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "row", "n_shingles", "digest", "bands"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    row = F.col(row_col).cast("long") if row_col else F.monotonically_increasing_id()
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), row.alias("row"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInPandas(sketch, "doc_id long, row long, n_shingles long, digest binary, bands array<long>")
 
 
 def estimate(a: str, b: str) -> Column:
@@ -150,16 +151,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("shared") >= THRESHOLD * union).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
     ``component_id`` is the smallest id among all documents that links connect;
-    only that document is ``kept``.  Texts that are null or hold no word have no
+    only that document is ``kept``, and only one row of it if several are linked.  Texts that are null or hold no word have no
     shingles and are linked with nothing.  Rows without an id have no component
     and are kept.  Rows that repeat an id are linked by their texts like any
-    others.  An empty table gives no rows.
+    others; to tell them apart, ``row_col`` may name a column of whole numbers that
+    no two rows share, which the result then has as well.  An empty table gives no rows.
     """
-    rows = stored(sketches(docs, id_col, text_col), "sketches")
+    rows = stored(sketches(docs, id_col, text_col, row_col), "sketches")
     named = rows.where("n_shingles > 0 and doc_id is not null")
     # the smallest id with a set stands for its class; an id may repeat with another text
     classes = named.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
@@ -213,9 +215,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = connected_components(links)
 
     found = members.select("digest", "node").join(parts, "node", "left").select("digest", label.alias("part"))
-    ids = rows.where("doc_id is not null").join(found, "digest").groupBy("part").agg(F.min("doc_id").alias("first"))
+    ids = rows.where("doc_id is not null").join(found, "digest").groupBy("part")
+    ids = ids.agg(F.min(F.struct("doc_id", "row")).alias("first"))
     found = found.join(ids, "part").select("digest", "first")
-    component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    out = rows.select("doc_id", "n_shingles", "digest").join(found, "digest", "left")
-    out = out.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
-    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    named = lambda c: F.when(F.col("doc_id").isNotNull(), c)
+    out = rows.select("doc_id", "row", "n_shingles", "digest").join(found, "digest", "left")
+    kept = F.coalesce(named(F.col("row") == F.col("first.row")), F.lit(True))
+    own = [F.col("row").alias(row_col)] if row_col else []
+    return out.select("doc_id", "n_shingles", named(component).alias("component_id"), kept.alias("kept"), *own)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from sessionlens.llm.chats import format_chats
 from sessionlens.llm.components import connected_components
 from sessionlens.llm.decontamination import leaked_items
@@ -88,6 +89,13 @@ def test_short_near_copies_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
 
 
+def test_near_copies_with_repeated_ids_go_by_row(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (2, one + " more"), (2, two), (3, three), (3, three), (None, one), (4, None)]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, one), (2, two), (3, three), (None, one), (4, None)])
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
