@@ -3,7 +3,7 @@
 Every template is a set of words.  Its words are ordered by how often the whole
 corpus holds them, rarest first.  A block of text that contains enough of the
 template must hold one of its first few words (prefix filter), so only places of
-those are looked at; blocks with too few words are skipped (length filter).  A
+those are looked at, and only where the words around them hold enough of it.  A
 block is a window of twice a template's length.  Every block around such a place
 is tried, so a passage of up to that length is found wherever it stands.  Phrases
 ask for all their words, and then for the words standing one after another.
