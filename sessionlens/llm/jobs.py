@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.llm.alignment import align_tokens, score_links
 from sessionlens.llm.chats import format_chats
 from sessionlens.llm.decontamination import leaked_items
 from sessionlens.llm.licenses import license_notices
@@ -20,6 +21,7 @@ from sessionlens.llm.near_duplicates import near_duplicates
 from sessionlens.llm.packing import pack_documents
 from sessionlens.llm.quality_model import quality_scores
 from sessionlens.llm.quality_rules import quality_rules
+from sessionlens.llm.repeats import remove_repeats
 from sessionlens.llm.secrets import RULES, find_secrets
 from sessionlens.llm.token_counts import token_counts
 from sessionlens.llm.training_order import write_training_order
@@ -118,3 +120,28 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(basic, shown), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("secrets", shown), ",").alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer match in each document.
+
+    ``tokenizers`` is the folder that holds both; by default ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    found = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("rest") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
