@@ -1,4 +1,4 @@
-"""Column builders: parameter lookups, URL parsing, labels and taxonomy rules."""
+"""Column builders: parameter lookups, URL parsing and labels."""
 
 from sessionlens.functions.labels import (
     flag_label,
@@ -15,11 +15,6 @@ from sessionlens.functions.params import (
     string_param,
 )
 from sessionlens.functions.patterns import end_anchored, matches
-from sessionlens.functions.taxonomy import (
-    classify_brand,
-    category_label,
-    master_category,
-)
 from sessionlens.functions.urls import (
     category_slug,
     page_type,
@@ -30,12 +25,11 @@ from sessionlens.functions.urls import (
     is_solutions_path,
     page_path,
     strip_origin,
+    page_key,
     strip_query,
 )
 
 __all__ = [
-    "classify_brand",
-    "category_label",
     "category_slug",
     "page_type",
     "double_param",
@@ -47,7 +41,6 @@ __all__ = [
     "is_pdp_path",
     "is_search_path",
     "is_solutions_path",
-    "master_category",
     "matches",
     "normalize_label",
     "page_path",
@@ -58,5 +51,6 @@ __all__ = [
     "session_key",
     "string_param",
     "strip_origin",
+    "page_key",
     "strip_query",
 ]

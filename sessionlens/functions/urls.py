@@ -32,6 +32,15 @@ def _col(c) -> Column:
 
 
 def strip_query(url) -> Column:
+    """The URL without query string and fragment; NULL stays NULL.
+
+    What begins at a ``?`` or ``#`` goes up to the next new line, which stays with
+    the text after it.
+    """
+    return F.regexp_replace(_col(url), r"[?#][^\n]*", "")
+
+
+def page_key(url) -> Column:
     """The URL up to, not including, its first ``?`` or ``#``; NULL stays NULL.
 
     It is the key that matches events on the same page.

@@ -24,11 +24,6 @@ from sessionlens.config import (
 )
 from sessionlens.functions.labels import flag_label, normalize_label, parse_day, session_key
 from sessionlens.functions.params import int_param, scalar_param, string_param
-from sessionlens.functions.taxonomy import (
-    classify_brand,
-    category_label,
-    master_category,
-)
 from sessionlens.functions.urls import (
     category_slug as category_slug_of,
     page_type,
@@ -51,6 +46,7 @@ from sessionlens.operators import (
     pages,
     registration,
     sessions,
+    taxonomy,
 )
 from sessionlens import streaming
 from sessionlens.operators import ordering
@@ -207,7 +203,7 @@ def _urls(spark, data_dir):
 
 
 def strip_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct URL with its page key (cut at the first '?' or '#')."""
+    """Each distinct URL without query string and fragment."""
     return _urls(spark, data_dir).select("page_location", strip_query_of("page_location").alias("join_key"))
 
 
@@ -234,25 +230,23 @@ def page_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct URL with its brand by the ordered brand rules."""
     rules = brand_rules_table(spark, data_dir)
-    return _urls(spark, data_dir).select("page_location", classify_brand("page_location", rules).alias("PDP_Brand"))
+    return taxonomy.add_brand(_urls(spark, data_dir), rules)
 
 
 def category_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct category slug with its display label."""
     labels = category_labels_table(spark, data_dir)
     slugs = _urls(spark, data_dir).select(category_slug_of("page_location").alias("category_slug")).distinct()
-    return slugs.select("category_slug", category_label("category_slug", labels).alias("category_lookup"))
+    return taxonomy.add_category(slugs, labels).drop("_group")
 
 
 def master_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct URL with its master category under the strict and the loose rule."""
-    labels = category_labels_table(spark, data_dir)
-    url = F.col("page_location")
-    slug = category_slug_of(url)
-    return _urls(spark, data_dir).select(
+    urls = _urls(spark, data_dir).withColumn("category_slug", category_slug_of("page_location"))
+    return taxonomy.add_category(urls, category_labels_table(spark, data_dir)).select(
         "page_location",
-        master_category(url, slug, labels, strict=True).alias("master_category_strict"),
-        master_category(url, slug, labels, strict=False).alias("master_category_loose"),
+        taxonomy.master_category(strict=True).alias("master_category_strict"),
+        taxonomy.master_category(strict=False).alias("master_category_loose"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.config import ReportConfig
 from sessionlens.functions.params import string_param
-from sessionlens.functions.urls import strip_query
+from sessionlens.functions.urls import page_key
 from sessionlens.operators.channels import channel_event_rows, purchase_value
 from sessionlens.operators.events import (
     event_day,
@@ -88,7 +88,7 @@ def approx_page_sessions(events: DataFrame, config: ReportConfig) -> DataFrame:
     rows = filter_event_names(scoped, config.page_view_event_names)
     return rows.groupBy(
         event_day().alias("date"),
-        strip_query(string_param("event_params", "page_location")).alias("page_url"),
+        page_key(string_param("event_params", "page_location")).alias("page_url"),
     ).agg(
         F.count(F.lit(1)).alias("page_views"),
         _approx(event_session_id()).alias("approx_sessions"),

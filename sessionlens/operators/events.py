@@ -21,7 +21,6 @@ from sessionlens.functions.labels import (
     session_key,
 )
 from sessionlens.functions.params import double_param, int_param, string_param
-from sessionlens.functions.urls import strip_query
 
 def hostname() -> Column:
     """Hostname of the site that sent the hit."""
@@ -157,5 +156,4 @@ __all__ = [
     "project_events",
     "scan_date_range",
     "shard_day",
-    "strip_query",
 ]

@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.config import NOT_SET, ReportConfig
 from sessionlens.functions.params import string_param
-from sessionlens.functions.taxonomy import (
-    classify_brand,
-    category_label,
-    master_category,
-)
-from sessionlens.functions.urls import category_slug, page_type, strip_query
+from sessionlens.functions.urls import page_key
 from sessionlens.operators.events import (
     event_day,
     event_session_id,
@@ -30,6 +25,7 @@ from sessionlens.operators.events import (
 from sessionlens.operators.joins import join_session_attributes, left_join_nullable_keys
 from sessionlens.operators.ordering import top_k
 from sessionlens.operators.sessions import DIMENSIONS
+from sessionlens.operators.taxonomy import classify_urls
 from sessionlens.sources.writers import checkpointed
 
 PAGE_MEASURES = ("total_sessions_on_page", "total_page_views", "sessions_that_added_to_cart")
@@ -120,19 +116,18 @@ def _count_pages(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def classify_pages(
-    df: DataFrame, brand_rules: DataFrame, category_labels: DataFrame, strict: bool = True
+    df: DataFrame, pages_seen: DataFrame, brand_rules: DataFrame, category_labels: DataFrame, strict: bool = True
 ) -> DataFrame:
-    """Add brand, category label, master category and page type from ``page_location``."""
-    url = F.col("page_location")
-    slug = category_slug(url)
-    return df.withColumns(
-        {
-            "PDP_Brand": classify_brand(url, brand_rules),
-            "category_lookup": category_label(slug, category_labels),
-            "master_category": master_category(url, slug, category_labels, strict=strict),
-            "page_type": page_type(url),
-        }
-    )
+    """Add brand, category label, master category and page type from ``page_location``.
+
+    ``pages_seen`` is the stored table that ``df`` derives from; its distinct URLs are
+    classified once.
+    """
+    urls = pages_seen.select("page_location").distinct()
+    classes = classify_urls(urls, brand_rules, category_labels).withColumnRenamed("page_location", "_url")
+    master = F.col("master_category_strict" if strict else "master_category_loose").alias("master_category")
+    joined = df.join(classes, df["page_location"].eqNullSafe(classes["_url"]))
+    return joined.select(*[df[c] for c in df.columns], "PDP_Brand", "category_lookup", master, "page_type")
 
 
 def product_pages(
@@ -156,7 +151,7 @@ def product_pages(
     )
     marked = _with_cart_flag(with_attrs, _carted(pages_seen))
     keys = ["date", *DIMENSIONS, "logged_in_status", "page_location", "page_title"]
-    counted = classify_pages(_count_pages(marked, keys), brand_rules, category_labels, strict=True)
+    counted = classify_pages(_count_pages(marked, keys), pages_seen, brand_rules, category_labels, strict=True)
     return counted.select(
         "date",
         *DIMENSIONS,
@@ -189,7 +184,7 @@ def product_pages_standalone(
     )
     views = pages_seen.where(F.col("views") > 0).drop("_carts")
     marked = _with_cart_flag(views, _carted(pages_seen))
-    counted = classify_pages(_count_pages(marked, keys), brand_rules, category_labels, strict=False)
+    counted = classify_pages(_count_pages(marked, keys), pages_seen, brand_rules, category_labels, strict=False)
     return counted.select(
         "date",
         "market_id",
@@ -217,7 +212,7 @@ def brand_page_performance(
     config = config or ReportConfig()
     pages_seen = _page_session_rows(page_event_rows(events, config), config, [])
     views = pages_seen.where(F.col("views") > 0).drop("_carts")
-    classified = classify_pages(views, brand_rules, category_labels, strict=True)
+    classified = classify_pages(views, pages_seen, brand_rules, category_labels, strict=True)
     marked = _with_cart_flag(classified, _carted(pages_seen))
     counted = _count_pages(marked, ["date", "PDP_Brand", "master_category"])
     return counted.select(
@@ -239,18 +234,7 @@ def page_classification(
     events: DataFrame, brand_rules: DataFrame, category_labels: DataFrame
 ) -> DataFrame:
     """Classify every distinct URL once: slug, brand, label, both master rules, type."""
-    urls = distinct_page_locations(events)
-    url = F.col("page_location")
-    slug = category_slug(url)
-    return urls.select(
-        "page_location",
-        slug.alias("category_slug"),
-        classify_brand(url, brand_rules).alias("PDP_Brand"),
-        category_label(slug, category_labels).alias("category_lookup"),
-        master_category(url, slug, category_labels, strict=True).alias("master_category_strict"),
-        master_category(url, slug, category_labels, strict=False).alias("master_category_loose"),
-        page_type(url).alias("page_type"),
-    )
+    return classify_urls(distinct_page_locations(events), brand_rules, category_labels)
 
 
 def top_k_pages(events: DataFrame, k: int = 20, host: str | None = None) -> DataFrame:
@@ -261,7 +245,7 @@ def top_k_pages(events: DataFrame, k: int = 20, host: str | None = None) -> Data
     """
     config = ReportConfig() if host is None else ReportConfig(host=host)
     rows = filter_hostname(events.where(F.col("event_name") == "page_view"), config.host)
-    urls = rows.select(strip_query(string_param("event_params", "page_location")).alias("page_url"))
+    urls = rows.select(page_key(string_param("event_params", "page_location")).alias("page_url"))
     counted = urls.where(F.col("page_url").isNotNull()).groupBy("page_url").agg(
         F.count(F.lit(1)).alias("page_views")
     )

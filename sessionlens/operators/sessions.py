@@ -34,7 +34,7 @@ from sessionlens.functions.urls import (
     is_search_path,
     is_solutions_path,
     page_path,
-    strip_query,
+    page_key,
 )
 from sessionlens.operators.events import (
     ITEM_FIELDS,
@@ -122,7 +122,7 @@ def expanded_event_rows(events: DataFrame, page_columns: bool = False) -> DataFr
         "event_name",
         "user_pseudo_id",
         "session_id",
-        strip_query("page_location").alias("join_key"),
+        page_key("page_location").alias("join_key"),
         page_path("page_location").alias("page_path"),
         *keep,
         *ITEM_FIELDS,

@@ -19,9 +19,9 @@ from sessionlens.functions import (
     session_key,
     string_param,
     strip_origin,
+    page_key,
     strip_query,
 )
-from sessionlens.functions.taxonomy import classify_brand, category_label, master_category
 from tests.events import event, frame, param
 
 
@@ -36,6 +36,12 @@ def test_page_path_cases(spark):
     assert _one(spark, urls, page_path) == ["", "/", "/", "/search/", "/a b", "/", "/x/"]
 
 
+def test_strip_query_keeps_later_lines(spark):
+    urls = ["a?b\nc#d", "a#b?c", "a?b\r\n\nx", "", None]
+    assert _one(spark, urls, strip_query) == ["a\nc", "a", "a\n\nx", "", None]
+    assert _one(spark, urls, page_key) == ["a", "a", "a", "", None]
+
+
 def test_strip_query_and_origin(spark):
     urls = ["https://h/a?b#c", "https://h/a#c?b", "https://h/a", None, "HTTPS://H/x?y", "about:blank"]
     assert _one(spark, urls, strip_query) == ["https://h/a", "https://h/a", "https://h/a", None, "HTTPS://H/x", "about:blank"]
@@ -102,46 +108,6 @@ def test_strict_param_fails_on_repeated_key(spark):
     assert df.select(scalar_param("event_params", "value", "double_value")).first()[0] == 1.0
 
 
-def test_taxonomy_columns(spark):
-    brands = spark.createDataFrame(
-        [(1, "summit", "Summit"), (2, "summitline", "SummitLine"), (3, "boreal", "Boreal")],
-        "rule_order int, url_token string, brand_label string",
-    )
-    labels = spark.createDataFrame(
-        [("tents", "Tents", "Camping"), ("chalk", "Chalk", None)], "slug string, label string, master_group string"
-    )
-    urls = [
-        "https://h/categories/tents/summitline-dome/",
-        "https://h/categories/tents/Boreal-x/",
-        "https://h/categories/tents/other/",
-        "https://h/categories/tents/",
-        "https://h/categories/Tents/x/",
-        "https://h/categories/chalk/x/",
-        "https://h/categories/tents",
-        "https://h/blog/",
-        None,
-    ]
-    df = spark.createDataFrame([(u,) for u in urls], "u string")
-    slug = category_slug("u")
-    got = df.select(
-        classify_brand("u", brands),
-        category_label(slug, labels),
-        master_category("u", slug, labels, strict=True),
-        master_category("u", slug, labels, strict=False),
-    ).collect()
-    assert [tuple(r) for r in got] == [
-        ("Summit", "Tents", "Camping", "Camping"),
-        ("Boreal", "Tents", "Camping", "Camping"),
-        ("Non-Brand", "Tents", "Camping", "Camping"),
-        (None, "Tents", "Camping", "Camping"),
-        ("Non-Brand", "Other", "Other Category", "Other Category"),
-        ("Non-Brand", "Chalk", "Other Category", "Other Category"),
-        (None, "Other", "Non-Category Page", "Other Category"),
-        (None, "Other", "Non-Category Page", "Non-Category Page"),
-        (None, "Other", "Non-Category Page", "Non-Category Page"),
-    ]
-
-
 def test_matches_anchors_at_the_very_end(spark):
     from sessionlens.functions import matches
 

@@ -208,3 +208,28 @@ def test_conversion_rates(facts):
     assert (second["sessions"], second["atc_rate"], second["checkout_rate"], second["purchase_rate"]) == (1, 1.0, 0.0, 1.0)
     assert rows[(d1, "pdp")]["sessions"] == 1
     assert rows[(d1, "logged_in")]["sessions"] == 0 and rows[(d1, "logged_in")]["purchase_rate"] is None
+
+
+SEARCH = "https://www.northtrail.example/search/"
+
+
+def test_page_reports_without_facts(ten_events, taxonomy):
+    config, day = ReportConfig(as_of=AS_OF), dt.date(2025, 12, 1)
+    alone = pages.product_pages_standalone(ten_events, *taxonomy, config)
+    assert {tuple(r) for r in alone.collect()} == {
+        (day, "m1", None, "Brand 1", "Category 1", "Group A", "?utm=1", PDP + "?utm=1", 1, 1, 1),
+        (day, "m1", None, None, "Other", "Non-Category Page", "Other", SEARCH, 0, 1, 0),
+    }
+    brands = pages.brand_page_performance(ten_events, *taxonomy, config)
+    assert {tuple(r) for r in brands.collect()} == {
+        (day, "Brand 1", "Group A", 1, 1, 1),
+        (day, None, "Non-Category Page", 1, 0, 0),
+    }
+
+
+def test_views_of_cart_sessions(ten_events):
+    day = dt.date(2025, 12, 1)
+    assert {tuple(r) for r in pages.mark_cart_sessions(ten_events, ReportConfig(as_of=AS_OF)).collect()} == {
+        (day, "1.1", "1.1100", "page_view", PDP + "?utm=1", True),
+        (day, "2.2", None, "page_view", SEARCH, False),
+    }
