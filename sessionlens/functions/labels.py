@@ -38,6 +38,12 @@ def previous_day_key(as_of: dt.date | None = None) -> Column:
     return day_key(F.date_sub(as_of_column(as_of), 1))
 
 
+def utc_day(microseconds) -> Column:
+    """UTC day of a time in microseconds since 1970, whatever the session's time zone."""
+    t, day = _col(microseconds), F.lit(86_400_000_000)
+    return F.date_from_unix_date(((t - F.pmod(t, day)) / day).cast("int"))
+
+
 def session_key(user, ga_session_id) -> Column:
     """Browser id immediately followed by the integer session id in decimal.
 

@@ -39,14 +39,18 @@ from sessionlens.functions.urls import (
 from sessionlens.operators import (
     approx,
     channels,
+    cleaning,
     events as ev,
     health,
     joins,
+    journeys,
     metrics,
+    orders,
     pages,
     registration,
     sessions,
     taxonomy,
+    visitors,
 )
 from sessionlens import streaming
 from sessionlens.operators import ordering
@@ -116,6 +120,12 @@ def write_partitioned_facts(
     return write_partitioned(facts, path or fresh_location(spark, "session_facts"), "date")
 
 
+def clean_event_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each readable event once, and unreadable rows apart; return the clean table."""
+    out = out_dir or fresh_location(spark, "clean")
+    return cleaning.clean_event_table(events_table(spark, data_dir), f"{out}/events", f"{out}/bad_events")
+
+
 # --- event filters and projections ----------------------------------------------
 
 
@@ -295,6 +305,12 @@ def session_facts(spark: SparkSession, data_dir: str, as_of: dt.date | None = No
     return write_partitioned_facts(spark, data_dir, as_of)
 
 
+def session_facts_by_event_day(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Session facts on the days the events happened, stored partitioned by date and read back."""
+    facts = sessions.session_facts(events_table(spark, data_dir), _config(as_of), by_event_day=True)
+    return write_partitioned(facts, fresh_location(spark, "session_facts_by_event_day"), "date")
+
+
 def enrich_item_attributes(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Fact-scope events per item with product fields copied across the session's page."""
     return sessions.enrich_item_attributes(events_table(spark, data_dir), _config(as_of))
@@ -359,6 +375,40 @@ def funnel_kpis_tall(spark: SparkSession, data_dir: str, as_of: dt.date | None =
     return _store(kpis, "funnel_kpis_tall")
 
 
+def site_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    host: str = "staging.northtrail.example",
+    start: str = "20250601",
+    end: str = "20260108",
+    segments: dict[str, str] | None = None,
+    steps: tuple[str, ...] = ("view_item", "add_to_cart", "registration_step"),
+) -> DataFrame:
+    """Daily funnel of any site, period, site areas and steps (default: content areas of the staging site)."""
+    areas = segments or {"Category": "/categories/", "Editorial": "/(blog|journal)/", "Registration": "/register/"}
+    return journeys.site_funnel(events_table(spark, data_dir), host, start, end, areas, list(steps))
+
+
+def ordered_purchase_funnel(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sessions that view, cart, check out and buy in this order, per day and market."""
+    return journeys.ordered_purchase_funnel(events_table(spark, data_dir), _config(as_of))
+
+
+def product_funnel(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Sessions per day and product at each step from list view to purchase."""
+    return journeys.product_funnel(events_table(spark, data_dir), _config(as_of))
+
+
+def order_revenue_audit(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each order's revenue once, beside what the channel reports count for it."""
+    return orders.order_revenue_audit(events_table(spark, data_dir), _config(as_of))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Visitors and buyers in each week after their first."""
+    return visitors.visitor_retention(events_table(spark, data_dir), _config(as_of))
+
+
 # --- channel, registration and page reports ----------------------------------------
 
 
@@ -625,6 +675,11 @@ def resume_daily_refresh(
     return daily_refresh(spark, data_dir, as_of, out_dir, resume=True)
 
 
+def read_published_report(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The version of a refreshed table that was published last; an unknown name is an error."""
+    return refresh.read_current(spark, out_dir, table)
+
+
 def merge_session_facts(
     spark: SparkSession,
     data_dir: str,

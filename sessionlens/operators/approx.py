@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sessionlens.config import ReportConfig
 from sessionlens.functions.params import string_param
 from sessionlens.functions.urls import page_key
-from sessionlens.operators.channels import channel_event_rows, purchase_value
+from sessionlens.operators.channels import channel_event_rows, purchase_value, report_scope
 from sessionlens.operators.events import (
     event_day,
     event_session_id,
@@ -73,7 +73,7 @@ def approx_channel_users(events: DataFrame, rules: DataFrame, config: ReportConf
         F.bool_or(F.col("event_name") == "purchase").alias("_buyer"),
         F.sum(purchase_value()).alias("_revenue"),
     )
-    with_channel = assign_channels(per_user, rules, "source", "medium", traffic_pairs(events))
+    with_channel = assign_channels(per_user, rules, "source", "medium", traffic_pairs(report_scope(events, config, host=False)))
     user = F.col("user_pseudo_id")
     return with_channel.groupBy("date", "market_id", "channel_group").agg(
         _approx(user).alias("approx_users"),

@@ -37,10 +37,13 @@ MEASURES = ("users", *[m for m, _ in STEP_USERS], "revenue")
 
 def channel_event_rows(events: DataFrame, config: ReportConfig, host: bool = True) -> DataFrame:
     """Events the channel reports read: shard window, optional host, integer session id."""
+    return filter_has_session(report_scope(events, config, host))
+
+
+def report_scope(events: DataFrame, config: ReportConfig, host: bool = True) -> DataFrame:
+    """Events in the shard window, optionally of one site; both filters reach the scan."""
     scoped = scan_date_range(events, config.start, config.as_of)
-    if host:
-        scoped = filter_hostname(scoped, config.host)
-    return filter_has_session(scoped)
+    return filter_hostname(scoped, config.host) if host else scoped
 
 
 def purchase_value():
@@ -109,7 +112,8 @@ def channel_ecommerce(
     config = config or ReportConfig()
     sessions = session_traffic_rows(channel_event_rows(events, config))
     with_attrs = join_session_attributes(sessions, facts, CHANNEL_DIMENSIONS)
-    with_channel = fill_traffic(assign_channels(with_attrs, rules, "source", "medium", traffic_pairs(events)))
+    pairs = traffic_pairs(report_scope(events, config))
+    with_channel = fill_traffic(assign_channels(with_attrs, rules, "source", "medium", pairs))
     keys = [
         "date",
         *CHANNEL_DIMENSIONS,
@@ -138,7 +142,8 @@ def channel_ecommerce_standalone(
         *_traffic_columns(),
         "user_pseudo_id",
     ).agg(*_step_aggregates())
-    with_channel = fill_traffic(assign_channels(per_user, rules, "source", "medium", traffic_pairs(events)))
+    pairs = traffic_pairs(report_scope(events, config, host=False))
+    with_channel = fill_traffic(assign_channels(per_user, rules, "source", "medium", pairs))
     keys = ["date", "market_id", "source", "medium", "campaign", "channel_group"]
     return count_users(with_channel, keys).select(*keys, *MEASURES)
 
@@ -154,7 +159,7 @@ def channel_revenue_by_day(
         *_traffic_columns()[:2],
         "user_pseudo_id",
     ).agg(*_step_aggregates())
-    with_channel = assign_channels(per_user, rules, "source", "medium", traffic_pairs(events))
+    with_channel = assign_channels(per_user, rules, "source", "medium", traffic_pairs(report_scope(events, config)))
     counted = count_users(with_channel, ["date", "channel_group"])
     return counted.select("date", "channel_group", "users", "purchase_users", "revenue")
 
@@ -171,5 +176,6 @@ def session_attribute_rows(
         "user_pseudo_id",
         event_session_id().alias("session_id"),
         "event_name",
+        F.col("event_timestamp").alias("_at"),  # spreads cookieless rows that are otherwise alike
     )
-    return join_session_attributes(rows, facts, DIMENSIONS)
+    return join_session_attributes(rows, facts, DIMENSIONS).drop("_at")

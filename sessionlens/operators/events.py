@@ -111,6 +111,32 @@ def project_events(events: DataFrame) -> DataFrame:
     )
 
 
+#: Bag keys that the reports read.
+REPORT_PARAMS = (
+    "ga_session_id",
+    "page_location",
+    "page_title",
+    "market_id",
+    "priority_region",
+    "logged_in_status",
+    "session_engaged",
+    "registration_step",
+    "registration_existing_cust",
+    "value",
+)
+
+
+def narrow_events(events: DataFrame) -> DataFrame:
+    """Events with only the fields and bag entries that the reports read, nested as before.
+
+    Entries keep their order, so lookups find the same first entry.
+    """
+    bag = F.filter("event_params", lambda p: p["key"].isin(*REPORT_PARAMS))
+    site = F.struct(F.struct(hostname().alias("hostname")).alias("web_info"))
+    plain = ("shard", "event_date", "event_timestamp", "event_name", "user_pseudo_id", "traffic_source", "ecommerce", "items")
+    return events.select(*plain, bag.alias("event_params"), site.alias("device"))
+
+
 ITEM_FIELDS = ("item_sku", "product_class", "super_class", "line_of_business", "item_catalog")
 
 
@@ -153,6 +179,7 @@ __all__ = [
     "filter_hostname",
     "ga_session_id",
     "item_field_columns",
+    "narrow_events",
     "project_events",
     "scan_date_range",
     "shard_day",

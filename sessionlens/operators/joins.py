@@ -97,7 +97,8 @@ def left_join_nullable_keys(
         null_key, F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(NULL_KEY_SPREAD)) + F.lit(1)
     ).otherwise(F.lit(0).cast("long"))
     salted = left.withColumn("_null_salt", salt)
-    keyed_right = right.withColumn("_null_salt_r", F.lit(0).cast("long"))
+    # always 0, but not a constant: Spark would take a constant out of the join's keys
+    keyed_right = right.withColumn("_null_salt_r", F.pmod(F.xxhash64(*[rk for _, rk in pairs]), F.lit(1).cast("long")))
     cond = [salted[lk] == keyed_right[rk] for lk, rk in pairs]
     cond.append(salted["_null_salt"] == keyed_right["_null_salt_r"])
     joined = salted.join(keyed_right, cond, "left")

@@ -43,6 +43,7 @@ def page_event_rows(events: DataFrame, config: ReportConfig, host: bool = True)
         "user_pseudo_id",
         event_session_id().alias("session_id"),
         "event_name",
+        "event_timestamp",
         string_param(bag, "page_location").alias("page_location"),
         string_param(bag, "page_title").alias("page_title"),
         string_param(bag, "market_id").alias("market_id"),
@@ -75,9 +76,10 @@ def mark_cart_sessions(events: DataFrame, config: ReportConfig | None = None) ->
     config = config or ReportConfig()
     rows = page_event_rows(events, config)
     views = rows.where(F.col("event_name").isin(list(config.page_view_event_names))).select(
-        "date", "user_pseudo_id", "session_id", "event_name", "page_location"
+        "date", "user_pseudo_id", "session_id", "event_name", "page_location", "event_timestamp"
     )
-    return _with_cart_flag(views, cart_session_ids(rows))
+    # the time spreads cookieless views that are otherwise alike over the join's tasks
+    return _with_cart_flag(views, cart_session_ids(rows)).drop("event_timestamp")
 
 
 def _page_session_rows(rows: DataFrame, config: ReportConfig, extra_keys: list[str]) -> DataFrame:

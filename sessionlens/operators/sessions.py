@@ -44,6 +44,7 @@ from sessionlens.operators.events import (
     filter_hostname,
     scan_date_range,
     shard_day,
+    event_day,
 )
 
 SESSION_KEYS = ("date", "user_pseudo_id", "session_id")
@@ -98,11 +99,13 @@ def fact_event_rows(events: DataFrame, config: ReportConfig) -> DataFrame:
     return filter_event_names(filter_hostname(scoped, config.host), config.fact_event_names)
 
 
-def expanded_event_rows(events: DataFrame, page_columns: bool = False) -> DataFrame:
+def expanded_event_rows(events: DataFrame, page_columns: bool = False, by_event_day: bool = False) -> DataFrame:
     """Events exploded per item with the fields the session rollup uses.
 
-    ``events`` must already be scoped (see :func:`fact_event_rows`).
+    ``events`` must already be scoped (see :func:`fact_event_rows`).  ``date`` is the
+    shard's day, or with ``by_event_day`` the day of the event itself.
     """
+    day = F.col("_day") if by_event_day else shard_day()
     bag = "event_params"
     extra = [
         event_session_id().alias("session_id"),
@@ -114,17 +117,20 @@ def expanded_event_rows(events: DataFrame, page_columns: bool = False) -> DataFr
     ]
     if page_columns:
         extra.append(string_param(bag, "page_title").alias("page_title"))
+    if by_event_day:
+        extra.append(event_day().alias("_day"))
     base = events.select("shard", "event_timestamp", "event_name", "user_pseudo_id", "items", *extra)
     keep = [c for c in base.columns if c not in ("shard", "event_timestamp", "event_name", "user_pseudo_id", "items")]
     return explode_items(base, keep=keep).select(
-        shard_day().alias("date"),
+        day.alias("date"),
         "shard",
+        "event_timestamp",
         "event_name",
         "user_pseudo_id",
         "session_id",
         page_key("page_location").alias("join_key"),
         page_path("page_location").alias("page_path"),
-        *keep,
+        *[c for c in keep if c != "_day"],
         *ITEM_FIELDS,
     )
 
@@ -199,6 +205,7 @@ def session_rollup(
     enrich: bool = True,
     page_columns: bool = False,
     prescoped: bool = False,
+    by_event_day: bool = False,
 ) -> DataFrame:
     """Session-day rows with every dimension and flag the reports use.
 
@@ -210,7 +217,7 @@ def session_rollup(
     session-day maxima of page title and URL.
     """
     scoped = events if prescoped else fact_event_rows(events, config)
-    expanded = expanded_event_rows(scoped, page_columns=page_columns)
+    expanded = expanded_event_rows(scoped, page_columns=page_columns, by_event_day=by_event_day)
     return rollup_page_days(page_day_rows(expanded, page_columns=page_columns), enrich, page_columns)
 
 
@@ -233,16 +240,17 @@ def rollup_page_days(pages: DataFrame, enrich: bool = True, page_columns: bool =
     return pages.groupBy(*SESSION_KEYS).agg(*aggs).withColumn("is_overall", F.lit(True))
 
 
-def session_facts(events: DataFrame, config: ReportConfig | None = None) -> DataFrame:
+def session_facts(events: DataFrame, config: ReportConfig | None = None, by_event_day: bool = False) -> DataFrame:
     """The session fact table: one row per (date, user_pseudo_id, session_id).
 
-    ``date`` is the shard's day.  NULL ids form their own groups.  Dimensions
+    ``date`` is the shard's day, or with ``by_event_day`` the day on which the events
+    happened, so late rows count on their own day.  NULL ids form their own groups.  Dimensions
     are string maxima, each on its own (so SKU '9' beats '10'); segment and
     step flags are ORs over the session-day; ``is_logged_in_session`` is NULL
     when no event carried a login state.
     """
     config = config or ReportConfig()
-    return session_rollup(events, config, enrich=True).select(*FACT_COLUMNS)
+    return session_rollup(events, config, enrich=True, by_event_day=by_event_day).select(*FACT_COLUMNS)
 
 
 def session_facts_from_scoped(scoped: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ Commit protocol.  Every table version is written to a new folder, never over
 an existing one, and is published by a commit marker written only after the
 data (and its row count) are complete.  Readers call :func:`read_current`, which
 follows the newest marker of a table's name, so a run stopped inside a write
-leaves a folder nobody reads, and the tables of the previous run stay current.  A restarted run finds the markers of its own run
-key (the inputs and ``as_of``) and skips those tables, rebuilding only what is
-missing.  The facts are written first and read back from storage for the four
+leaves a folder nobody reads, and the tables of the previous run stay current.  Every
+run notes its own id before it writes.  A restart takes up the last run started on the same
+inputs and ``as_of``, skips the tables that it committed and rebuilds only what is missing.  The facts are written first and read back from storage for the four
 reports, so a failure in the facts stops the run before any report is touched.
 """
 
@@ -25,8 +25,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sessionlens import __version__
 from sessionlens.config import ReportConfig
 from sessionlens.operators import channels, pages, registration, sessions
+from sessionlens.operators.events import narrow_events
 from sessionlens.plans import funnels
-from sessionlens.sources.writers import checkpointed, path_exists
+from sessionlens.sources.writers import checkpointed, path_exists, stored_copy
 
 MARKER_SCHEMA = StructType(
     [
@@ -114,6 +115,21 @@ def _result(spark: SparkSession, markers: list) -> DataFrame:
     return spark.createDataFrame([(m["table_name"], m["row_count"]) for m in markers], RESULT_SCHEMA)
 
 
+def _this_run(spark: SparkSession, out_dir: str, key: str, resume: bool) -> str:
+    """Key of the tables of one run: of the last one started on these inputs, or of a new one.
+
+    A new run is noted before it writes anything, so a restart never takes up the tables of
+    an earlier run of the same day.
+    """
+    folder = f"{out_dir.rstrip('/')}/_runs/{key}"
+    schema = "run_id string, started string"
+    if resume and path_exists(spark, f"{folder}/_SUCCESS"):
+        return f"{key}-{spark.read.schema(schema).json(folder).orderBy(F.desc('started')).first()['run_id']}"
+    run = (uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds"))
+    spark.createDataFrame([run], schema).coalesce(1).write.mode("append").json(folder)
+    return f"{key}-{run[0]}"
+
+
 def refresh_facts_and_kpis(
     spark: SparkSession,
     events: DataFrame,
@@ -125,12 +141,12 @@ def refresh_facts_and_kpis(
     """Store the session facts (all date partitions replaced), then the wide KPIs from them.
 
     Returns one row per written table with the rows it holds when read back.
-    A failure while building the facts leaves the KPI table untouched.
+    A failure while building the facts leaves the KPI table untouched.  These are the first
+    two tables of :func:`daily_refresh`, which can resume from them.
     """
     day = resolve_as_of(spark, as_of)
-    key = run_key("facts-and-kpis", source_id, day)
-    config = ReportConfig(as_of=day)
-    facts_frame = sessions.session_facts(events, config)
+    key = _this_run(spark, out_dir, run_key(source_id, day), resume)
+    facts_frame = sessions.session_facts(events, ReportConfig(as_of=day))
     facts_marker = _ensure(spark, out_dir, "session_facts", key, lambda: facts_frame, resume, "date")
     stored = read_committed(spark, facts_marker)
     kpi_marker = _ensure(
@@ -152,14 +168,19 @@ def daily_refresh(
 ) -> DataFrame:
     """The morning run: facts first, then wide KPIs, channel, registration and page reports.
 
-    Each report is computed from the facts as stored.  With ``resume`` the
-    tables already committed by this run key are kept and only missing or
-    half-written ones are rebuilt, so a restart after any stop ends with what
+    The nested export is read once, into a narrow copy of the events that all tables
+    use.  Each report is computed from the facts as stored.  With ``resume`` the
+    tables already committed by the last run started on these inputs are kept and only missing
+    or half-written ones are rebuilt, so a restart after any stop ends with what
     one uninterrupted run writes.
     """
     day = resolve_as_of(spark, as_of)
-    key = run_key("daily", source_id, day)
+    key = _this_run(spark, out_dir, run_key(source_id, day), resume)
+    done = [committed(spark, out_dir, table, key) for table in DAILY_TABLES] if resume else [None]
+    if all(done):
+        return _result(spark, done)
     config = ReportConfig(as_of=day)
+    events = stored_copy(narrow_events(channels.report_scope(events, config)), "narrow-events")
     facts_frame = sessions.session_facts(events, config)
     markers = [_ensure(spark, out_dir, "session_facts", key, lambda: facts_frame, resume, "date")]
     stored = read_committed(spark, markers[0])

@@ -48,6 +48,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written as Parquet in a new shared folder and read back."""
+    path = fresh_location(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's outputs."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

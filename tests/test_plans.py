@@ -49,9 +49,10 @@ def test_no_python_evaluation(spark, sf, job):
 def test_channel_report_reads_the_bags_once(spark, sf):
     plan = _plan(jobs.channel_revenue_by_day(spark, sf))
     schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line and "web_events" in line]
-    # the second scan, for the distinct traffic pairs, reads two fields and what selects nothing else
+    # the second scan, for the distinct traffic pairs, reads two fields and those that select days and site
+    pairs = "struct<shard:string,device:struct<web_info:struct<hostname:string>>,traffic_source:struct<source:"
     assert len(schemas) == 2 and sum("event_params" in x for x in schemas) == 1
-    assert "struct<traffic_source:struct<source:string,medium:string>>" in schemas
+    assert any(x.startswith(pairs) for x in schemas)
 
 
 def test_rule_matching_on_pairs_broadcasts_the_rules(spark, sf):

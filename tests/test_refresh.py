@@ -54,6 +54,17 @@ def test_daily_refresh_tables_equal_their_reports(spark, sf):
     assert result["funnel_kpis_wide"] == jobs.funnel_kpis_wide_frame(spark, sf, AS_OF).count()
 
 
+def test_daily_refresh_reads_the_export_once(spark, sf, monkeypatch):
+    """All reports read the narrow copy of the events."""
+    read = {}
+    for module, name in ((refresh.channels, "channel_ecommerce"), (refresh.registration, "registration_funnel"), (refresh.pages, "product_pages")):
+        real = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda events, *rest, n=name, f=real: f(read.setdefault(n, events), *rest))
+    jobs.daily_refresh(spark, sf, AS_OF, tempfile.mkdtemp(prefix="once-"))
+    assert len(read) == 3
+    assert all("narrow-events" in path for events in read.values() for path in events.inputFiles())
+
+
 class Stop(Exception):
     pass
 

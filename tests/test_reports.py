@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from sessionlens.config import ReportConfig
-from sessionlens.operators import channels, pages, registration, sessions
+from sessionlens.operators import channels, health, pages, registration, sessions
 from sessionlens.plans import funnels
 from tests.events import event, frame, item, param
 
@@ -233,3 +233,100 @@ def test_views_of_cart_sessions(ten_events):
         (day, "1.1", "1.1100", "page_view", PDP + "?utm=1", True),
         (day, "2.2", None, "page_view", SEARCH, False),
     }
+
+
+DAY1, DAY2 = dt.date(2025, 12, 1), dt.date(2025, 12, 2)
+CHECKOUT = "https://www.northtrail.example/checkout/"
+
+
+def _set(df):
+    rows = [tuple(r) for r in df.collect()]
+    assert len(rows) == len(set(rows))
+    return set(rows)
+
+
+def test_steps_of_the_registration_report(ten_events):
+    config = ReportConfig(as_of=AS_OF)
+    assert _set(registration.traffic_sessions(ten_events, config)) == {
+        (DAY1, "search", "organic", "c1", "1.1", "100", "1.1100", 0),
+        (DAY2, "search", "organic", "c1", "1.1", "100", "1.1100", 0),
+        (DAY1, "search", "organic", "c1", "1.1", "200", "1.1200", 0),
+        (DAY1, "unknown", "unknown", "unknown", "2.2", "300", "2.2300", 0),
+    }
+    assert _set(registration.session_start_counts(ten_events, config)) == {
+        (DAY1, "search", "organic", "c1", "1.1", 2),
+        (DAY1, None, None, None, "2.2", 1),
+    }
+    assert _set(registration.registration_step_flags(ten_events, config)) == {
+        ("1.1", "200", True, False, False, False, False, False, False)
+    }
+
+
+def test_engaged_sessions_and_customer_answers(spark):
+    step = lambda s, a=None: [param("registration_step", s=s), *([param("registration_existing_cust", s=a)] if a else [])]
+    rows = [
+        event(D1, sid=1, params=[param("session_engaged", s="0")]),
+        event(D1, sid=1, params=[param("session_engaged", s="1")]),
+        event(D1, sid=2, params=[param("session_engaged", i=1)]),
+        event(D1, "registration_step", sid=1, params=step("Existing Customer", "CUSTOMER - TRUE ")),
+        event(D2, "registration_step", sid=1, params=step("registration_complete")),
+        event(D1, "registration_step", sid=2, params=step("existing customer")),
+        event(D1, "registration_step", sid=3),
+    ]
+    events, config = frame(spark, rows), ReportConfig(as_of=AS_OF)
+    engaged = {(r["date"], r["ga_session_id"]): r["is_engaged_session"] for r in registration.traffic_sessions(events, config).collect()}
+    assert engaged == {(DAY1, "1"): 1, (DAY2, "1"): 0, (DAY1, "2"): 0, (DAY1, "3"): 0}
+    flags = {r["ga_session_id"]: tuple(r)[2:] for r in registration.registration_step_flags(events, config).collect()}
+    assert flags["1"] == (False, False, False, True, True, True, False)
+    assert flags["2"] == (False, False, False, False, False, None, None)
+    assert flags["3"][:3] == (None, None, None)
+
+
+def test_segments_of_sessions(facts):
+    assert _set(sessions.unpivot_segments(facts)) == {
+        (DAY1, "1.1", "1.1100", "1. Overall"),
+        (DAY1, "1.1", "1.1100", "4. Product"),
+        (DAY2, "1.1", "1.1100", "1. Overall"),
+        (DAY2, "1.1", "1.1100", "4. Product"),
+        (DAY1, "2.2", None, "1. Overall"),
+        (DAY1, "2.2", None, "2. Search"),
+        (DAY1, "2.2", "2.2300", "1. Overall"),
+    }
+
+
+def test_dimensions_are_not_enriched(ten_events, facts):
+    skus = lambda df: {(r["date"], r["session_id"]): r["item_sku"] for r in df.collect()}
+    plain = {(DAY1, "1.1100"): None, (DAY2, "1.1100"): "9", (DAY1, None): None, (DAY1, "2.2300"): None}
+    assert skus(sessions.session_dimensions(ten_events, ReportConfig(as_of=AS_OF))) == plain
+    assert skus(facts) == plain | {(DAY1, "1.1100"): "9"}
+
+
+def test_tall_funnel(ten_events):
+    tall = funnels.funnel_kpis_tall(ten_events, ReportConfig(as_of=AS_OF, start=D1))
+    none = "(not set)"
+    head = lambda day, sku, segment, url: (day, "m1", none, none, none, none, none, sku, segment, "false", none, url)
+    bought = (1, 1, 1, 0, 1, 0, 1)  # users, sessions, item view, list view, cart, checkout, purchase
+    assert _set(tall) == {
+        head(DAY1, "9", "1. Overall", PDP + "?utm=1") + (1, 1, 0, 0, 0, 0, 0),
+        head(DAY1, "9", "4. Product", PDP + "?utm=1") + (1, 1, 0, 0, 0, 0, 0),
+        head(DAY2, "9", "1. Overall", CHECKOUT) + bought,
+        head(DAY2, "9", "4. Product", CHECKOUT) + bought,
+        head(DAY1, none, "1. Overall", SEARCH) + (1, 0, 0, 0, 0, 0, 0),
+        head(DAY1, none, "2. Search", SEARCH) + (1, 0, 0, 0, 0, 0, 0),
+        head(DAY1, none, "1. Overall", CHECKOUT) + (1, 1, 0, 0, 0, 0, 0),
+    }
+
+
+def test_checks_of_the_wide_table(facts):
+    kpis = funnels.funnel_kpis_wide(facts)
+    assert _set(health.table_coverage(kpis)) == {(DAY1, DAY2, 3, 2)}
+    assert _set(health.daily_totals(kpis, DAY1, DAY1)) == {(DAY1, 2, 2)}
+    assert _set(health.daily_totals(kpis, dt.date(2024, 1, 1), dt.date(2024, 1, 2))) == set()
+
+
+def test_facts_by_event_day(spark):
+    late = event(D1, "purchase", shard=D2, transaction="T")
+    events, config = frame(spark, [event(D1), late, event(D2)]), ReportConfig(as_of=AS_OF)
+    bought = lambda df: {r["date"]: r["has_purchase"] for r in df.collect()}
+    assert bought(sessions.session_facts(events, config)) == {DAY1: False, DAY2: True}
+    assert bought(sessions.session_facts(events, config, by_event_day=True)) == {DAY1: True, DAY2: False}
