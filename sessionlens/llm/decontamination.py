@@ -9,9 +9,11 @@ re-parameterised question from an accidental likeness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlens.llm.storage import stored
+
 WORDS = 5
 SHARE = 0.75
 #: Benchmark windows up to this number are sent to every task; beyond, Spark chooses the join.
@@ -19,35 +21,57 @@ BROADCAST_WINDOWS = 1_000_000
 
 UNITS = "mm cm m km in ft mi mg g kg lb oz ml l s ms min h hz khz mhz ghz kb mb gb tb w kw v a usd eur gbp percent".split()
 SPACES = r"[ \t-\r]+"
-#: A number or a unit never carries white space; a name is a capitalised word that starts no sentence.
+#: Numbers, units and names never carry white space.  Any capitalised word counts as a name, also one
+#: that starts a sentence; items give such words in lower case, too.
 NUMBER = r"^[(\"$€£]?[+-]?[0-9]+(?:[.,:/][0-9]+)*[%)\".,;:?!]*$"
 NAME = r"^[(\"]?\p{Lu}\p{Ll}+(?:\x27s)?[)\".,;:?!]*$"
 
 
-def _windows() -> str:
-    """SQL of an array of (``place``, ``hash``, ``slots``) for the words in ``__words``.
+def _windows(width: int) -> str:
+    """SQL of an array of (``place``, ``hash``, ``slots``) for each ``width`` neighbours in ``__words``.
 
     ``slots`` holds the words behind a window's placeholders, or is null without any.
+    Placeholders alone would be found in any table, so such a window counts with its own words.
     """
-    return f"""transform(sequence(0, greatest(size(__kinds) - {WORDS}, 0)), i -> struct(i AS place,
-        xxhash64({', '.join(f'get(__kinds, i + {k})' for k in range(WORDS))}) AS hash,
-        IF({' OR '.join(f"coalesce(startswith(get(__kinds, i + {k}), '<'), false)" for k in range(WORDS))},
-            transform(filter(sequence(i, least(i + {WORDS}, size(__kinds)) - 1), j -> startswith(__kinds[j], '<')), j -> lower(__words[j])),
-            null) AS slots))"""
+    kinds = [f"__kinds[i + {k}]" for k in range(width)]
+    slots = [f"IF(startswith({kind}, '<'), lower(__words[i + {k}]), NULL)" for k, kind in enumerate(kinds)]
+    alone = " AND ".join(f"startswith({kind}, '<')" for kind in kinds)
+    own = ", ".join(f"lower(__words[i + {k}])" for k in range(width))
+    return f"""transform(IF(size(__kinds) < {width}, array(), sequence(0, size(__kinds) - {width})), i -> struct(i AS place,
+        IF({alone}, xxhash64('<', {own}), xxhash64({', '.join(kinds)})) AS hash,
+        IF({' OR '.join(f"startswith({kind}, '<')" for kind in kinds)}, array_compact(array({', '.join(slots)})), null) AS slots,
+        {alone} AS alone))"""
+
 
+def template_words(texts: DataFrame, id_col: str, text_col: str = "text", starts: bool = True) -> DataFrame:
+    """``__words`` of whole texts and ``__kinds``, the same with placeholders; no rows without words.
 
-def template_windows(texts: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
-    """Canonical windows of whole texts: ``id_col``, ``place``, ``hash``, ``slots``; none without words."""
+    Without ``starts`` the first words of sentences are never names.
+    """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = texts.select(F.col(id_col), F.array_remove(F.split(text, SPACES), "").alias("__words")).where("size(__words) > 0")
     units = ", ".join(f"'{u}'" for u in UNITS)
+    inside = "true" if starts else """i > 0 AND NOT __words[i - 1] RLIKE '[.?!:]"?$'"""
     kind = f"""transform(__words, (w, i) -> CASE
         WHEN w RLIKE '^[^a-z]*[0-9]' AND w RLIKE r'{NUMBER}' THEN '<number>'
         WHEN i > 0 AND regexp_replace(lower(w), '[^a-z]', '') IN ({units}) AND __words[i - 1] RLIKE r'{NUMBER}' THEN '<unit>'
-        WHEN i > 0 AND substr(w, 1, 1) <> lower(substr(w, 1, 1)) AND NOT __words[i - 1] RLIKE '[.?!:]"?$' AND w RLIKE r'{NAME}' THEN '<name>'
+        WHEN substr(w, 1, 1) <> lower(substr(w, 1, 1)) AND {inside} AND w RLIKE r'{NAME}' THEN '<name>'
         ELSE lower(w) END)"""
-    rows = rows.withColumn("__kinds", F.expr(kind))
-    return rows.select(id_col, F.inline(F.expr(_windows())))
+    return rows.withColumn("__kinds", F.expr(kind))
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """Windows of each item with ``width``; an item of fewer than ``WORDS`` words is one window.
+
+    Windows of placeholders alone only count in items that have no others.
+    """
+    forms = [template_words(benchmark, "item_id", starts=starts) for starts in (True, False)]
+    whole = " ".join(f"WHEN size(__words) = {w} THEN {_windows(w)}" for w in range(1, WORDS))
+    width = F.least(F.size("__words"), F.lit(WORDS)).alias("width")
+    found = [f.select("item_id", width, F.inline(F.expr(f"CASE {whole} ELSE {_windows(WORDS)} END"))) for f in forms]
+    found = found[0].unionByName(found[1]).dropDuplicates(["item_id", "place", "hash"])
+    telling = F.min("alone").over(Window.partitionBy("item_id"))
+    return found.withColumn("telling", telling).where("alone = telling").drop("alone", "telling")
 
 
 def leaked_items(
@@ -60,28 +84,30 @@ def leaked_items(
 ) -> DataFrame:
     """Pairs (``doc_id``, ``item_id``) where a document holds a benchmark item.
 
-    A pair needs at least ``share`` of the item's distinct windows, counted over
+    A pair needs at least ``share`` of the item's windows, counted over
     occurrences with consistent slots; ``containment`` is that share and
     ``verbatim`` says that all slots hold the item's own values.  Null and empty
     texts, and rows without an id, are in no pair; rows that repeat an id count as
     one document.  Other columns play no part.
     """
-    items = template_windows(benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")), "item_id")
-    items = items.where("item_id is not null").withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    sizes = items.groupBy("item_id").agg(F.count_distinct("hash").alias("n_windows"))
+    benchmark = benchmark.select(F.col(item_col).alias("item_id"), F.col(text_col).alias("text")).where("item_id is not null")
+    items = stored(_item_windows(benchmark).withColumnsRenamed({"place": "item_place", "slots": "item_slots"}), "item-windows")
+    sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("n_windows"))
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect())  # at most WORDS of them
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    met = template_windows(texts, "doc_id").join(items, "hash")
+    windows = F.concat(*[F.expr(_windows(w)) for w in widths or [WORDS]])
+    met = template_words(texts, "doc_id").select("doc_id", F.inline(windows)).drop("alone").join(items.drop("width"), "hash")
     met = met.withColumn("shift", F.col("place") - F.col("item_place"))
     pairs = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
     place = met.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("hash").alias("hashes"),  # no more than the item has
+        F.collect_set("item_place").alias("places"),  # no more than the item has
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"),
     )
     place = place.where(F.size(F.array_distinct("slots.a")) == F.size("slots"))
     place = place.withColumn("same", F.forall("slots", lambda x: x["a"] == x["b"]))
-    found = place.select("doc_id", "item_id", "same", F.explode("hashes").alias("hash")).groupBy("doc_id", "item_id")
-    found = found.agg(F.count_distinct("hash").alias("n_found"), F.every("same").alias("verbatim")).join(sizes, "item_id")
+    found = place.select("doc_id", "item_id", "same", F.explode("places").alias("item_place")).groupBy("doc_id", "item_id")
+    found = found.agg(F.count_distinct("item_place").alias("n_found"), F.every("same").alias("verbatim")).join(sizes, "item_id")
     found = found.where(F.col("n_found") >= share * F.col("n_windows"))
     return found.select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("containment"), "verbatim")

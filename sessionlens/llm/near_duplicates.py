@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.components import connected_components
+from sessionlens.llm.frames import map_rows
 from sessionlens.llm.storage import stored
 
 WORDS = 5
@@ -118,7 +119,7 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ro
 
     row = F.col(row_col).cast("long") if row_col else F.monotonically_increasing_id()
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), row.alias("row"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(sketch, "doc_id long, row long, n_shingles long, digest binary, bands array<long>")
+    return map_rows(rows, sketch, "doc_id long, row long, n_shingles long, digest binary, bands array<long>", ["doc_id"])
 
 
 def estimate(a: str, b: str) -> Column:

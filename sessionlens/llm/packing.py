@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlens.llm.frames import map_rows
 from sessionlens.llm.storage import stored
 from sessionlens.llm.tokens import WordIds
 
@@ -158,7 +159,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, t
 
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").cast("binary").alias("__text"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("__text").schema), PIECES])
-    return rows.mapInPandas(cut, schema)
+    return map_rows(rows, cut, schema, kept)
 
 
 def pack_documents(
@@ -200,4 +201,4 @@ def pack_documents(
     ranked = pieces.join(by_task.drop("n"), ["part", "length"]).select(*kept, (F.col("nth") + F.col("before")).alias("rank"))
     zero = F.lit(0).cast("long")
     schema = ranked.drop("rank").withColumns({"sequence_id": zero, "offset": zero}).schema
-    return ranked.mapInPandas(seat, schema)
+    return map_rows(ranked, seat, schema, set(docs.columns) - {"piece", "start", "length", "ids_crc32"})

@@ -39,7 +39,9 @@ Rule = tuple[tuple[str, str, float], ...]
 def features(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``features``, the statistics by name; a text without words has zeros."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    counts = docs.withColumns(
+    # the input's own columns stay apart, as some may bear a statistic's name
+    own = docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "features"]).alias("__row"), text.alias(text_col))
+    counts = own.withColumns(
         {
             "n_upper": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
             "n_marks": F.length(F.regexp_replace(text, r"[^!?;:|]+", "")),
@@ -47,7 +49,7 @@ def features(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
     rows = text_statistics(counts, text_col)
     shares = [F.expr(f"coalesce(try_divide({e.replace(' / ', ', ')}), 0D)").cast("double").alias(n) for n, e in FEATURES.items()]
-    return rows.select(*[f"`{c}`" for c in docs.columns if c != "features"], F.struct(*shares).alias("features"))
+    return rows.select("__row.*", F.struct(*shares).alias("features"))
 
 
 def _paths(node, so_far: Rule = ()) -> list[Rule]:
@@ -77,6 +79,8 @@ def fit_rules(sample: DataFrame, trees: int = 12, depth: int = 3, penalty: float
     forest = RandomForestClassifier(featuresCol="vector", numTrees=trees, maxDepth=depth, seed=1, featureSubsetStrategy="onethird")
     fitted = forest.fit(sample.select("label", vector.alias("vector")))
     rules = list(dict.fromkeys(rule for tree in fitted.trees for rule in _paths(tree._java_obj.rootNode())))
+    if not rules:  # no statistic tells the labels apart
+        return math.log((ones + 0.5) / (n - ones + 0.5)), {}
     held = array_to_vector(F.array(*[F.expr(f"CAST({_holds(rule)} AS double)") for rule in rules]))
     lasso = LogisticRegression(featuresCol="vector", regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60)
     model = lasso.fit(sample.select("label", held.alias("vector")))

@@ -55,6 +55,9 @@ RULES = (
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
+#: Matches that are handled together in a text with very many.
+BLOCK = 256
+
 
 def trigram_postings(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Inverted index (``trigram`` number, ``doc_id``) of the given trigrams over whole texts."""
@@ -81,15 +84,19 @@ def _candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str, text_col:
 def _spans(number: int, rule: Rule) -> str:
     """SQL for the rule's matches in ``__text`` as (start, rule number, end), in code points.
 
-    What stands between matches gives their places, so one search serves all.
+    What stands between matches gives their places, so one search serves all.  They are
+    added up in blocks, since each step copies the list that it adds to.
     """
     pattern = "'" + rule.pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    none = f"array_repeat(struct(0 AS start, {number} AS rule, 0 AS end), 0)"
+    here = "t.at + length(m.gaps[i])"
     found = f"""transform(array(struct(split(__text, {pattern}, -1) AS gaps, regexp_extract_all(__text, {pattern}, 0) AS hits,
         regexp_extract_all(__text, {pattern}, {rule.group}) AS own)), m ->
-        aggregate(sequence(0, size(m.hits) - 1), struct(0 AS at, array_repeat(struct(0 AS start, {number} AS rule, 0 AS end), 0) AS spans),
-            (s, i) -> struct(s.at + length(m.gaps[i]) + length(m.hits[i]) AS at,
-                IF(length(m.own[i]) >= {rule.least}, array_append(s.spans, struct(s.at + length(m.gaps[i]) AS start, {number} AS rule,
-                    s.at + length(m.gaps[i]) + length(m.hits[i]) AS end)), s.spans) AS spans), s -> s.spans))[0]"""
+        aggregate(sequence(0, size(m.hits) - 1, {BLOCK}), struct(0 AS at, {none} AS spans), (s, b) ->
+            aggregate(sequence(b, least(b + {BLOCK}, size(m.hits)) - 1), struct(s.at AS at, {none} AS spans), (t, i) ->
+                struct({here} + length(m.hits[i]) AS at, IF(length(m.own[i]) >= {rule.least}, array_append(t.spans,
+                    struct({here} AS start, {number} AS rule, {here} + length(m.hits[i]) AS end)), t.spans) AS spans),
+                t -> struct(t.at AS at, concat(s.spans, t.spans) AS spans)), s -> s.spans))[0]"""
     return f"IF(array_contains(__rules, {number}) AND regexp_like(__text, {pattern}), {found}, array())"
 
 
@@ -120,7 +127,11 @@ def redact_secrets(found: DataFrame, mark: str = "[SECRET]", text_col: str = "te
     Overlapping secrets become one mark.  The column ``secrets`` is dropped.
     """
     text = f"`{text_col}`"
-    folded = f"""aggregate(secrets, struct(0 AS at, array('') AS parts), (s, x) -> IF(x.end <= s.at, s, struct(x.end AS at,
-        IF(x.start < s.at, s.parts, array_append(s.parts, concat(substring({text}, s.at + 1, x.start - s.at), '{mark}'))) AS parts)),
-        s -> concat(array_join(s.parts, ''), substring({text}, s.at + 1)))"""
+    # ``rest`` is the text from ``at`` on, so no step looks at the whole text again
+    folded = f"""aggregate(sequence(1, size(secrets), {BLOCK}), struct(0 AS at, '' AS done, {text} AS rest), (s, b) ->
+        aggregate(slice(secrets, b, {BLOCK}), struct(s.at AS at, array('') AS parts), (t, x) ->
+            IF(x.end <= t.at, t, struct(x.end AS at, IF(x.start < t.at, t.parts, array_append(t.parts,
+                concat(substring(s.rest, t.at - s.at + 1, x.start - t.at), '{mark}'))) AS parts)),
+            t -> struct(t.at AS at, concat(s.done, array_join(t.parts, '')) AS done, substring(s.rest, t.at - s.at + 1) AS rest)),
+        s -> concat(s.done, s.rest))"""
     return found.withColumn(text_col, F.expr(f"IF(size(secrets) > 0, {folded}, {text})")).drop("secrets")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.frames import map_rows
 from sessionlens.llm.tokens import WordIds, drops_spaces, load_tokenizer
 
 CHUNK_CHARS = 65_536
@@ -101,4 +102,4 @@ def token_counts(
 
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text_col}`").cast("binary").alias("__text"))
     schema = rows.drop("__text").withColumns({c: F.lit(0).cast("long") for c in ("n_bytes", "n_tokens")}).schema
-    return rows.mapInPandas(count, schema)
+    return map_rows(rows, count, schema, kept)

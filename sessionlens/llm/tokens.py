@@ -16,7 +16,8 @@ from unicodedata import is_normalized
 import numpy as np
 
 #: A comma or full stop between a letter or digit and white space is a piece of its own.
-_ENDS = re.compile(r"[.,](?<=[^\W_].)(?=\s|\Z)")
+#: Not so after a capital I with a dot, whose lower case ends with a combining dot.
+_ENDS = re.compile(r"[.,](?<=[^\W_\u0130].)(?=\s|\Z)")
 _PROBES = ("a b", " a", "a  b\n", "it's 't x", "1 2", "! !", "a\tb, c.")
 
 

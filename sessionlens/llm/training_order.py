@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlens.llm.frames import map_rows
 from sessionlens.llm.storage import stored
 from sessionlens.llm.tokens import WordIds, load_tokenizer
 
@@ -61,7 +62,7 @@ def encode_stream(docs: DataFrame, tokenizer_path: str, end_id: int, width: int,
             yield pd.DataFrame({"doc_id": batch["doc_id"], "part": part, "start": starts, "n_ids": ends - starts, "ids": [x.tobytes() for x in found]})
 
     rows = docs.select("doc_id", F.col(f"`{text_col}`").cast("binary").alias("text"))
-    return rows.mapInPandas(encode, "doc_id long, part int, start long, n_ids long, ids binary")
+    return map_rows(rows, encode, "doc_id long, part int, start long, n_ids long, ids binary", ["doc_id"])
 
 
 def write_training_order(
@@ -114,7 +115,7 @@ def write_training_order(
     placed = stream.join(F.broadcast(by_task.drop("n")), "part")
     placed = placed.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_ids", "ids")
     columns = "doc_id long, doc_start long, length long, slot long, offset long"
-    parts = placed.mapInPandas(cut, f"{columns}, ids binary")
+    parts = map_rows(placed, cut, f"{columns}, ids binary", ["doc_id"])
     shard = F.floor(F.col("slot") / per_shard)
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,7 +134,7 @@ def write_training_order(
     ranges = parts.repartitionById(max(1, -(-count // per_shard)), shard.cast("int"))
     records = ranges.sortWithinPartitions("slot", "offset").select("offset", "ids").mapInPandas(join, "value binary")
     records.select(F.col("value").cast("string")).write.option("lineSep", END_OF_RECORD).text(path)
-    where = placed.drop("ids").mapInPandas(cut, columns)
+    where = map_rows(placed.drop("ids"), cut, columns, ["doc_id"])
     return where.withColumns({"shard": shard.cast("int"), "record": (F.col("slot") % per_shard).cast("int")})
 
 

@@ -287,3 +287,61 @@ def test_private_keys_are_secret_to_their_end(spark):
 def test_trigram_queries():
     assert trigram_query("(cat|dogs)[0-9]+") == [frozenset({"cat"}), frozenset({"dog", "ogs"})]
     assert trigram_query("[a-f]+") == [] == trigram_query("ab?c?")
+
+
+def test_comma_after_a_dotted_capital_i(spark, tokenizer):
+    texts = ["TARİ, son", "İ. İ, x", "i̇, ok."]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    expected = {i: len(load_tokenizer(tokenizer).encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in token_counts(docs, tokenizer).collect()} == expected
+
+
+def test_large_ids_beside_missing_ones(spark, tokenizer, tmp_path):
+    big = 2**60 + 1
+    docs = spark.createDataFrame([(big, "one two", 2**61 + 1), (None, "three", None)], "doc_id long, text string, other long").coalesce(1)
+    ids = lambda df: {r.doc_id for r in df.collect()}
+    assert {(r.doc_id, r.other) for r in token_counts(docs, tokenizer).collect()} == {(big, 2**61 + 1), (None, None)}
+    assert ids(near_duplicates(docs)) == ids(pack_documents(docs, tokenizer, 64)) == {big, None}
+    assert ids(write_training_order(docs, tokenizer, str(tmp_path / "order"))) == {big, None}
+
+
+def test_quality_labels_that_nothing_explains(spark):
+    docs = spark.createDataFrame([(i, "same words here", 7) for i in range(40)], "doc_id long, text string, n_words long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    found = quality_scores(docs, labels).collect()
+    assert {r.n_words for r in found} == {7}
+    assert all(abs(r.score - 0.5) < 0.01 for r in found)
+
+
+def test_very_many_secrets_in_one_text(spark):
+    """A long list of checksums, made up for the test."""
+    sums = [f"{i:032x}" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "é " + "\n".join(sums))], "doc_id long, text string")
+    found = find_secrets(docs)
+    spans = found.first().secrets
+    assert [(s.start, s.end) for s in spans] == [(2 + 33 * i, 34 + 33 * i) for i in range(len(sums))]
+    assert redact_secrets(found).first().text == "é " + "\n".join(["[SECRET]"] * len(sums))
+
+
+@pytest.mark.parametrize("item, text, found", [
+    ("What is love", "he asked what is love and left", True),
+    ("What is love", "he asked what was love and left", False),
+    ("Alice buys 3 apples. Bob buys 4 pears. How many fruits are there?",
+     "Carol buys 7 apples. Dan buys 9 pears. How many fruits are there?", True),
+    ("Alice buys 3 apples. Bob buys 4 pears. How many fruits are there?",
+     "so alice buys 3 apples. bob buys 4 pears. how many fruits are there?", True),
+    ("1 2 3 4 5 6 7 8", "then 1 2 3 4 5 6 7 8 came", True),
+    ("1 2 3 4 5 6 7 8", "then 9 2 9 4 9 6 9 8 came", False),
+])
+def test_odd_benchmark_items(spark, item, text, found):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert leaked_items(docs, items).count() == int(found)
+
+
+def test_tables_of_numbers_are_quick(spark):
+    rng = random.Random(3)
+    numbers = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
+    docs = spark.createDataFrame([(i, numbers(5000)) for i in range(4)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, "The table holds these values: " + numbers(60)) for i in range(10)], "item_id long, text string")
+    assert leaked_items(docs, items).count() == 0
