@@ -28,36 +28,38 @@ NAME = r"^[(\"]?\p{Lu}\p{Ll}+(?:\x27s)?[)\".,;:?!]*$"
 
 
 def _windows(width: int) -> str:
-    """SQL of an array of (``place``, ``hash``, ``slots``) for each ``width`` neighbours in ``__words``.
+    """SQL of an array of (``place``, ``hash``, ``slots``) for each ``width`` words in a row.
 
     ``slots`` holds the words behind a window's placeholders, or is null without any.
     Placeholders alone would be found in any table, so such a window counts with its own words.
     """
-    kinds = [f"__kinds[i + {k}]" for k in range(width)]
-    slots = [f"IF(startswith({kind}, '<'), lower(__words[i + {k}]), NULL)" for k, kind in enumerate(kinds)]
-    alone = " AND ".join(f"startswith({kind}, '<')" for kind in kinds)
-    own = ", ".join(f"lower(__words[i + {k}])" for k in range(width))
-    return f"""transform(IF(size(__kinds) < {width}, array(), sequence(0, size(__kinds) - {width})), i -> struct(i AS place,
-        IF({alone}, xxhash64('<', {own}), xxhash64({', '.join(kinds)})) AS hash,
-        IF({' OR '.join(f"startswith({kind}, '<')" for kind in kinds)}, array_compact(array({', '.join(slots)})), null) AS slots,
-        {alone} AS alone))"""
+    hashes = ", ".join(f"__hashes[i + {k}]" for k in range(width))
+    own = ", ".join(f"__slots[i + {k}]" for k in range(width))
+    held = [f"__slots[i + {k}] IS NOT NULL" for k in range(width)]
+    return f"""transform(IF(size(__hashes) < {width}, array(), sequence(0, size(__hashes) - {width})), i -> struct(i AS place,
+        IF({' AND '.join(held)}, xxhash64('<', {own}), xxhash64({hashes})) AS hash,
+        IF({' OR '.join(held)}, array_compact(slice(__slots, i + 1, {width})), null) AS slots))"""
 
 
 def template_words(texts: DataFrame, id_col: str, text_col: str = "text", starts: bool = True) -> DataFrame:
-    """``__words`` of whole texts and ``__kinds``, the same with placeholders; no rows without words.
+    """``__hashes`` of a text's words or their placeholders, and ``__slots``, the words behind placeholders.
 
+    Texts without words give no rows.
     Without ``starts`` the first words of sentences are never names.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = texts.select(F.col(id_col), F.array_remove(F.split(text, SPACES), "").alias("__words")).where("size(__words) > 0")
     units = ", ".join(f"'{u}'" for u in UNITS)
     inside = "true" if starts else """i > 0 AND NOT __words[i - 1] RLIKE '[.?!:]"?$'"""
+    number = f"transform(__words, w -> w RLIKE '^[^a-z]*[0-9]' AND w RLIKE r'{NUMBER}')"
     kind = f"""transform(__words, (w, i) -> CASE
-        WHEN w RLIKE '^[^a-z]*[0-9]' AND w RLIKE r'{NUMBER}' THEN '<number>'
-        WHEN i > 0 AND regexp_replace(lower(w), '[^a-z]', '') IN ({units}) AND __words[i - 1] RLIKE r'{NUMBER}' THEN '<unit>'
+        WHEN __numbers[i] THEN '<number>'
+        WHEN i > 0 AND __numbers[i - 1] AND regexp_replace(lower(w), '[^a-z]', '') IN ({units}) THEN '<unit>'
         WHEN substr(w, 1, 1) <> lower(substr(w, 1, 1)) AND {inside} AND w RLIKE r'{NAME}' THEN '<name>'
         ELSE lower(w) END)"""
-    return rows.withColumn("__kinds", F.expr(kind))
+    slots = "transform(__kinds, (k, i) -> IF(startswith(k, '<'), lower(__words[i]), NULL))"
+    rows = rows.withColumn("__numbers", F.expr(number)).withColumn("__kinds", F.expr(kind))
+    return rows.withColumns({"__slots": F.expr(slots), "__hashes": F.expr("transform(__kinds, k -> xxhash64(k))")})
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -70,6 +72,7 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     width = F.least(F.size("__words"), F.lit(WORDS)).alias("width")
     found = [f.select("item_id", width, F.inline(F.expr(f"CASE {whole} ELSE {_windows(WORDS)} END"))) for f in forms]
     found = found[0].unionByName(found[1]).dropDuplicates(["item_id", "place", "hash"])
+    found = found.withColumn("alone", F.coalesce(F.size("slots") == F.col("width"), F.lit(False)))
     telling = F.min("alone").over(Window.partitionBy("item_id"))
     return found.withColumn("telling", telling).where("alone = telling").drop("alone", "telling")
 
@@ -98,7 +101,7 @@ def leaked_items(
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     windows = F.concat(*[F.expr(_windows(w)) for w in widths or [WORDS]])
-    met = template_words(texts, "doc_id").select("doc_id", F.inline(windows)).drop("alone").join(items.drop("width"), "hash")
+    met = template_words(texts, "doc_id").select("doc_id", F.inline(windows)).join(items.drop("width"), "hash")
     met = met.withColumn("shift", F.col("place") - F.col("item_place"))
     pairs = F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b"))
     place = met.groupBy("doc_id", "item_id", "shift").agg(
