@@ -47,7 +47,10 @@ from sessionlens.operators import (
     metrics,
     orders,
     pages,
+    propensity,
+    recommendations,
     registration,
+    searches,
     sessions,
     taxonomy,
     visitors,
@@ -409,6 +412,21 @@ def visitor_retention(spark: SparkSession, data_dir: str, as_of: dt.date | None
     return visitors.visitor_retention(events_table(spark, data_dir), _config(as_of))
 
 
+def related_products(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Products that the same sessions viewed, carted or bought."""
+    return recommendations.related_products(events_table(spark, data_dir), _config(as_of))
+
+
+def site_search_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Search terms per day and what the searching sessions did next."""
+    return searches.site_search_report(events_table(spark, data_dir), _config(as_of))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 1, 9)) -> DataFrame:
+    """Each visitor's chance to buy in the 28 days from ``as_of`` on."""
+    return propensity.purchase_propensity(events_table(spark, data_dir), as_of)
+
+
 # --- channel, registration and page reports ----------------------------------------
 
 
