@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``; none if it doesn't exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def write_event_shards(events: DataFrame, path: str) -> DataFrame:
     """Store an event export laid out as ``shard=<suffix>/`` folders and read it back.
 

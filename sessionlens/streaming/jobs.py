@@ -11,7 +11,9 @@ re-run with the same files and the same batch id.
   rather than adds).  Partials keep every shard, also those that no report reads
   yet; the run day applies when the table is built from them at the end of a
   run.  Facts partials are maxima and ORs, so re-delivered rows change nothing;
-  channel partials carry sums, and every delivered row counts once.
+  channel partials carry sums, and every delivered row counts once.  Once enough
+  batches have come in, their partials are merged into one table, and later runs read
+  that table and the batches after it: what a run reads doesn't grow with the number of batches.
 * The volume monitors are plain stateful aggregations (counts, min, max) in
   complete mode; their state is a row per shard (and host).
 """
@@ -19,6 +21,7 @@ re-run with the same files and the same batch id.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,10 @@ from sessionlens.operators.events import event_day, hostname, scan_date_range
 from sessionlens.operators.joins import assign_channels
 from sessionlens.plans.refresh import resolve_as_of
 from sessionlens.sources.schema import EVENT_SCHEMA
-from sessionlens.sources.writers import write_partitioned
+from sessionlens.sources.writers import folder_names, path_exists, write_partitioned
+
+#: Batches whose partial rows wait to be merged, at most.
+MERGE_AFTER = 50
 
 
 def stream_events(
@@ -52,17 +58,45 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _store_partials(source: DataFrame, partials_of: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
-    """Store the partial rows of each new micro-batch; return those of every batch so far."""
-    spark, path = source.sparkSession, f"{out_dir}/partials"
+def _store_partials(
+    source: DataFrame,
+    partials_of: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    merge_after: int,
+) -> DataFrame:
+    """Store the partial rows of each new micro-batch; return those of every batch so far.
+
+    ``merge`` turns partial rows into fewer ones of the same columns.  It is applied when
+    ``merge_after`` batches or more aren't merged yet.  A merged table is named after its last
+    batch and counts once Spark has marked it complete, so a run that stops while merging
+    loses nothing.  Earlier folders stay; they are no longer read.
+    """
+    spark = source.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        partials_of(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        partials_of(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
 
-    # An empty batch first: the folder then has a schema even if no file ever arrives.
-    process(spark.createDataFrame([], EVENT_SCHEMA), -1)
     _run(source.writeStream.foreachBatch(process), f"{out_dir}/checkpoint")
-    return spark.read.parquet(path).drop("batch_id")
+    columns = partials_of(spark.createDataFrame([], EVENT_SCHEMA)).schema
+    merged = {int(name.split("-")[0]): f"{out_dir}/merged/{name}" for name in _complete(spark, f"{out_dir}/merged")}
+    last = max(merged, default=-1)
+    batches = [int(name.removeprefix("batch_id=")) for name in folder_names(spark, f"{out_dir}/partials")]
+    waiting = [batch for batch in batches if batch > last]
+    paths = [merged[last]] if merged else []
+    paths += [f"{out_dir}/partials/batch_id={batch}" for batch in waiting]
+    if not paths:
+        return spark.createDataFrame([], columns)
+    partials = spark.read.schema(columns).parquet(*paths)
+    if len(waiting) < merge_after:
+        return partials
+    path = f"{out_dir}/merged/{max(waiting)}-{uuid.uuid4().hex}"
+    merge(partials).select(*columns.names).write.parquet(path)
+    return spark.read.schema(columns).parquet(path)
+
+
+def _complete(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in folder_names(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
 
 
 # --- session facts --------------------------------------------------------------
@@ -75,7 +109,7 @@ def session_facts_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def stream_session_facts(
-    spark: SparkSession, source: DataFrame, out_dir: str, as_of: dt.date | None = None
+    spark: SparkSession, source: DataFrame, out_dir: str, as_of: dt.date | None = None, merge_after: int = MERGE_AFTER
 ) -> DataFrame:
     """Keep the session fact table current from the event stream.
 
@@ -89,7 +123,7 @@ def stream_session_facts(
     def page_days(batch: DataFrame) -> DataFrame:
         return sessions.page_day_rows(sessions.expanded_event_rows(sessions.fact_event_rows(batch, scope)))
 
-    partials = _store_partials(source, page_days, out_dir)
+    partials = _store_partials(source, page_days, sessions.page_day_rows_merge, out_dir, merge_after)
     due = partials.where(F.col("date").isNull() | (F.col("date") < F.lit(day)))
     return write_partitioned(session_facts_from_partials(due), f"{out_dir}/facts")
 
@@ -99,18 +133,27 @@ def stream_session_facts(
 _CHANNEL_KEYS = ["date", "market_id", "source", "medium", "campaign"]
 
 
-def channel_report_from_partials(partials: DataFrame, rules: DataFrame) -> DataFrame:
-    """The standalone channel report from streamed per-user partials."""
-    per_user = partials.groupBy(*_CHANNEL_KEYS, "user_pseudo_id").agg(
+def _merged_users(partials: DataFrame, *keys: str) -> DataFrame:
+    return partials.groupBy(*keys, *_CHANNEL_KEYS, "user_pseudo_id").agg(
         *[F.bool_or(m).alias(m) for m, _ in channels.STEP_USERS], F.sum("revenue").alias("revenue")
     )
+
+
+def channel_report_from_partials(partials: DataFrame, rules: DataFrame) -> DataFrame:
+    """The standalone channel report from streamed per-user partials."""
+    per_user = _merged_users(partials)
     with_channel = channels.fill_traffic(assign_channels(per_user, rules, "source", "medium"))
     keys = ["date", "market_id", "source", "medium", "campaign", "channel_group"]
     return channels.count_users(with_channel, keys).select(*keys, *channels.MEASURES)
 
 
 def stream_channel_ecommerce(
-    spark: SparkSession, source: DataFrame, rules: DataFrame, out_dir: str, as_of: dt.date | None = None
+    spark: SparkSession,
+    source: DataFrame,
+    rules: DataFrame,
+    out_dir: str,
+    as_of: dt.date | None = None,
+    merge_after: int = MERGE_AFTER,
 ) -> DataFrame:
     """Maintain the standalone channel e-commerce report from the event stream.
 
@@ -132,7 +175,8 @@ def stream_channel_ecommerce(
             "user_pseudo_id",
         ).agg(*channels._step_aggregates())
 
-    due = scan_date_range(_store_partials(source, user_steps, out_dir), STANDALONE_CHANNEL_START, day)
+    partials = _store_partials(source, user_steps, lambda rows: _merged_users(rows, "shard"), out_dir, merge_after)
+    due = scan_date_range(partials, STANDALONE_CHANNEL_START, day)
     return write_partitioned(channel_report_from_partials(due, rules), f"{out_dir}/report")
 
 

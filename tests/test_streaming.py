@@ -12,7 +12,7 @@ from sessionlens import jobs, streaming
 from sessionlens.config import ReportConfig, STANDALONE_CHANNEL_START
 from sessionlens.operators import channels, sessions
 from tests.conftest import data_root
-from tests.events import event, frame
+from tests.events import event, frame, param
 
 AS_OF = dt.date(2026, 1, 9)
 
@@ -104,3 +104,25 @@ def test_streams_keep_shards_for_a_later_run_day(spark):
     report = lambda day: streaming.stream_channel_ecommerce(spark, source(), rules, f"{base}/channels", day)
     assert report(dt.date(2025, 12, 1)).count() == 0
     assert report(dt.date(2025, 12, 4)).select("date").distinct().count() == 3
+
+
+def test_merged_partials_replace_their_batches(spark):
+    """After every two batches or more one table holds their rows; a half-written one is ignored."""
+    base = tempfile.mkdtemp(prefix="merged-")
+    buy = lambda i: event(f"2025120{i}", "purchase", user=f"{i % 2}.1", params=[param("value", d=float(i))])
+    rules = spark.createDataFrame([], "rule_order int, channel_group string, source_pattern string, medium_pattern string")
+    day, rows = dt.date(2025, 12, 20), []
+    for i in range(1, 6):
+        rows += [buy(i), buy(1)]
+        frame(spark, rows[-2:]).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        source = lambda: streaming.stream_events(spark, f"{base}/in")
+        facts = streaming.stream_session_facts(spark, source(), f"{base}/facts", day, merge_after=2)
+        report = streaming.stream_channel_ecommerce(spark, source(), rules, f"{base}/report", day, merge_after=2)
+        events = frame(spark, rows)
+        assert _rows(facts) == _rows(sessions.session_facts(events, ReportConfig(as_of=day)))
+        config = ReportConfig(as_of=day, start=STANDALONE_CHANNEL_START)
+        assert _rows(report) == _rows(channels.channel_ecommerce_standalone(events, rules, config))
+        for job in ("facts", "report"):
+            names = os.listdir(f"{base}/{job}/merged") if i > 1 else []
+            assert sorted(n.split("-")[0] for n in names if n != "9-stopped") == ["1", "3"][: i // 2]
+            os.makedirs(f"{base}/{job}/merged/9-stopped", exist_ok=True)
