@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,19 @@ from sessionlens.operators.events import event_day
 from sessionlens.sources.writers import write_partitioned
 
 INTRADAY = "intraday_"
+# Events in which one task looks for repetitions: few enough to hold in memory.
+TASK_ROWS = 100_000
+
+
+def shard_rows(events: DataFrame) -> dict[str, int]:
+    """Number of rows of each shard, one entry a day."""
+    return {r["shard"]: r["count"] for r in events.groupBy("shard").count().collect()}
 
 
-def final_shards(events: DataFrame) -> DataFrame:
-    """Events without the intraday shards whose daily shard has arrived."""
-    shards = [r["shard"] for r in events.select("shard").distinct().collect()]  # one name a day
-    replaced = [INTRADAY + s for s in shards if INTRADAY + s in shards]
+def final_shards(events: DataFrame, shards: Iterable[str]) -> DataFrame:
+    """Events without the intraday shards whose daily shard is among ``shards``, too."""
+    shards = set(shards)
+    replaced = sorted(s for s in shards if s.startswith(INTRADAY) and s.removeprefix(INTRADAY) in shards)
     return events.where(~F.col("shard").isin(replaced)) if replaced else events
 
 
@@ -24,16 +33,28 @@ def with_fault(events: DataFrame) -> DataFrame:
     A row is bad without a calendar day in ``event_date``, or when a key stands in its bag
     more than once.
     """
-    keys = F.filter(F.transform("event_params", lambda p: p["key"]), lambda k: k.isNotNull())
-    repeated = F.size(F.array_distinct(keys)) < F.size(keys)
+    keys = F.col("event_params")["key"]
+    named = F.filter(keys, lambda k: k.isNotNull())
+    fewer = lambda some: F.size(F.array_distinct(some)) < F.size(some)
+    # the filter is slow: only bags that repeat a key or NULL need it
+    repeated = F.when(fewer(keys), fewer(named)).otherwise(F.lit(False))
     reason = F.when(event_day().isNull(), "event_date is no day").when(repeated, "repeated parameter key")
     return events.withColumn("reason", reason)
 
 
-def each_event_once(events: DataFrame) -> DataFrame:
-    """One row for rows that are equal in every column but ``shard``; the smallest shard stays."""
+def each_event_once(events: DataFrame, shards: Iterable[str], tasks: int) -> DataFrame:
+    """One row for rows that are equal in every column but ``shard``; the smallest of ``shards`` stays.
+
+    Equal rows have one day, time and browser.  Dealt to ``tasks`` ranges of these, they meet in
+    one task, and each task has rows of few days, so the result can be written by shard as it lies.
+    """
     rest = [c for c in events.columns if c != "shard"]
-    return events.groupBy(*rest).agg(F.min("shard").alias("shard")).select(*events.columns)
+    dealt = events.repartitionByRange(tasks, "event_date", "event_timestamp", "user_pseudo_id")
+    names = F.lit(sorted(s for s in shards if s is not None)).cast("array<string>")
+    # the least place instead of the least name: rows are then hashed, not sorted
+    first = F.min(F.array_position(names, F.col("shard"))).alias("_first")
+    kept = dealt.groupBy(*rest).agg(first)
+    return kept.withColumn("shard", F.get(names, F.col("_first") - 1)).select(*events.columns)
 
 
 def clean_event_table(events: DataFrame, clean_path: str, bad_path: str) -> DataFrame:
@@ -42,6 +63,9 @@ def clean_event_table(events: DataFrame, clean_path: str, bad_path: str) -> Data
     Both tables are replaced.  Bad rows keep their repetitions.  Returns the clean table, read
     back.
     """
-    checked = with_fault(final_shards(events))
+    rows = shard_rows(events)
+    checked = with_fault(final_shards(events, rows))
     write_partitioned(checked.where("reason is not null"), bad_path, "shard")
-    return write_partitioned(each_event_once(checked.where("reason is null").drop("reason")), clean_path, "shard")
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, sum(rows.values()) // TASK_ROWS)
+    clean = each_event_once(checked.where("reason is null").drop("reason"), rows, tasks)
+    return write_partitioned(clean, clean_path, "shard", rebalance=False)

@@ -102,7 +102,7 @@ def write_replace(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_col: str = "date", dynamic: bool = False
+    df: DataFrame, path: str, partition_col: str = "date", dynamic: bool = False, rebalance: bool = True
 ) -> DataFrame:
     """Write ``df`` partitioned by ``partition_col`` and return it read back.
 
@@ -110,13 +110,14 @@ def write_partitioned(
     absent from ``df``.  Dynamic mode replaces only the partitions present in
     ``df`` and leaves the others untouched, which is how an incremental merge
     swaps in recomputed days.  The partition column is read back with its
-    declared type rather than an inferred one.
+    declared type rather than an inferred one.  ``rebalance`` False writes the rows
+    as they lie, for a ``df`` whose tasks hold few partitions each.
     """
     mode = "dynamic" if dynamic else "static"
     # Rebalance on the partition column: each day lands in few, well-sized
     # files, and adaptive execution splits an oversized day across tasks.
     (
-        df.hint("rebalance", partition_col)
+        (df.hint("rebalance", partition_col) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(partition_col)

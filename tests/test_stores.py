@@ -26,6 +26,22 @@ def _files(path):
     return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{path}/*/*.parquet")}
 
 
+def _shuffles(spark, job):
+    """How many shuffles ``job`` sets up."""
+    number = spark.sparkContext._jsc.sc().newShuffleId
+    before = number()
+    job()
+    return number() - before - 1
+
+
+def test_cleaning_moves_whole_rows_once(spark):
+    """One shuffle each for the counts by shard, the bad rows and the clean ones."""
+    base = tempfile.mkdtemp(prefix="once-")
+    rows = frame(spark, [event("20251201"), event("20251201", shard="20251202"), event("20251202")])
+    assert _shuffles(spark, lambda: clean_event_table(rows, f"{base}/clean", f"{base}/bad")) == 3
+    assert spark.read.parquet(f"{base}/clean").count() == 2
+
+
 def test_import_replaces_delivered_days_only(spark):
     base = tempfile.mkdtemp(prefix="import-")
     export, table = f"{base}/export", f"{base}/table"
