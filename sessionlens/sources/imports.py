@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +12,8 @@ from sessionlens.sources.schema import EVENT_SCHEMA
 from sessionlens.sources.writers import _hadoop_path, path_exists
 
 PREFIX = "events_"
+# Days that are written at the same time, as one day may be too small to keep a cluster busy.
+JOBS_AT_ONCE = 16
 
 
 def daily_datasets(spark: SparkSession, export_dir: str, prefix: str = PREFIX) -> dict[str, str]:
@@ -28,16 +32,18 @@ def import_daily_exports(spark: SparkSession, export_dir: str, table_path: str,
     """
     found = daily_datasets(spark, export_dir, prefix)
     fields = StructType([f for f in EVENT_SCHEMA if f.name != "shard"])
-    empty = spark.createDataFrame([], EVENT_SCHEMA)
-    if found:
-        # a row's shard is the dataset that its file lies in
-        shard = F.regexp_extract(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))"), f"/{prefix}([^/]+)(?:/[^/]*)?$", 1)
-        rows = spark.read.schema(fields).parquet(*found.values()).select(shard.alias("shard"), *fields.names)
-        present = {r["shard"] for r in rows.select("shard").distinct().collect()}  # one name a day
-        writer = rows.hint("rebalance", "shard").write.mode("overwrite").partitionBy("shard")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path)
-        for gone in found.keys() - present:
-            empty.drop("shard").write.mode("overwrite").parquet(f"{table_path}/shard={gone}")
+
+    def replace(shard: str) -> None:
+        rows = spark.read.schema(fields).parquet(found[shard])
+        if rows.select("event_date").take(1):
+            writer = rows.withColumn("shard", F.lit(shard)).write.mode("overwrite").partitionBy("shard")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(table_path)
+        else:  # no row is left to replace the partition
+            rows.write.mode("overwrite").parquet(f"{table_path}/shard={shard}")
+
+    # A dataset is one shard, so its rows are written as they lie, without a shuffle or a sort.
+    with ThreadPoolExecutor(max_workers=JOBS_AT_ONCE) as pool:
+        list(pool.map(replace, found))
     if not path_exists(spark, table_path):
-        return empty
+        return spark.createDataFrame([], EVENT_SCHEMA)
     return spark.read.schema(EVENT_SCHEMA).parquet(table_path).select(*EVENT_SCHEMA.names)

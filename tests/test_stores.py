@@ -34,6 +34,14 @@ def _shuffles(spark, job):
     return number() - before - 1
 
 
+def test_import_moves_no_rows_between_tasks(spark):
+    base = tempfile.mkdtemp(prefix="unmoved-")
+    for shard in ("20250601", "20250602"):
+        frame(spark, [event(shard)] * 3).drop("shard").write.parquet(f"{base}/export/events_{shard}")
+    assert _shuffles(spark, lambda: import_daily_exports(spark, f"{base}/export", f"{base}/table")) == 0
+    assert spark.read.parquet(f"{base}/table").count() == 6
+
+
 def test_cleaning_moves_whole_rows_once(spark):
     """One shuffle each for the counts by shard, the bad rows and the clean ones."""
     base = tempfile.mkdtemp(prefix="once-")
