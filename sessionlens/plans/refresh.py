@@ -272,10 +272,11 @@ def merge_session_facts(
     needed_days = [r["date"] for r in on_keys(session_days, on_dates).select("date").distinct().collect()]
     needed_shards = sorted({d.strftime("%Y%m%d") for d in needed_days if d is not None} | set(new_shards))
 
-    rows = scoped.where(F.col("shard").isin(needed_shards)).withColumn("_sid", sessions.event_session_id())
-    cond = rows["user_pseudo_id"].eqNullSafe(on_dates["_u"]) & rows["_sid"].eqNullSafe(on_dates["_s"])
-    rows = rows.join(on_dates, cond, "left_semi").drop("_sid")
-    recomputed = sessions.session_facts_from_scoped(rows).where(F.col("date").isin(dates))
+    # Sessions are picked from their pages of a day, which are far fewer and narrower than events.
+    rows = scoped.where(F.col("shard").isin(needed_shards))
+    page_days = on_keys(sessions.page_day_rows(sessions.expanded_event_rows(rows)), on_dates)
+    facts = sessions.rollup_page_days(page_days).select(*sessions.FACT_COLUMNS)
+    recomputed = facts.where(F.col("date").isin(dates))
     (
         recomputed.hint("rebalance", "date")
         .write.mode("overwrite")

@@ -147,6 +147,20 @@ def test_merge_follows_corrected_and_vanished_shards_from_an_empty_table(spark):
         assert _rows(merged) == _rows(sessions.session_facts(events, ReportConfig(as_of=day)))
 
 
+def test_merge_joins_no_whole_events(spark, monkeypatch):
+    """Touched sessions are picked after events are summed up, not among the events."""
+    base, config = tempfile.mkdtemp(prefix="joins-"), ReportConfig(as_of=dt.date(2025, 12, 10))
+    old = frame(spark, [event(day="20251201")])
+    write_partitioned(sessions.session_facts(old, config), f"{base}/facts")
+    refresh.shard_inventory(sessions.fact_event_rows(old, config)).write.parquet(f"{base}/inventory-0")
+    read, real = [], sessions.expanded_event_rows
+    monkeypatch.setattr(sessions, "expanded_event_rows", lambda events, *a, **kw: read.append(events) or real(events, *a, **kw))
+    events = frame(spark, [event(day="20251201"), event(day="20251202")])
+    merged = refresh.merge_session_facts(spark, events, f"{base}/facts", f"{base}/inventory-0", f"{base}/inventory-1", config.as_of)
+    assert merged.count() == 2 and read
+    assert not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in read)
+
+
 def test_current_table_is_the_one_published_last(spark):
     out = tempfile.mkdtemp(prefix="current-")
     run = lambda rows, day: refresh.refresh_facts_and_kpis(spark, frame(spark, rows), out, day).collect()
