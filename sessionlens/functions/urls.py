@@ -45,8 +45,7 @@ def page_key(url) -> Column:
 
     It is the key that matches events on the same page.
     """
-    u = _col(url)
-    return F.when(u.isNotNull(), F.regexp_extract(u, r"^[^?#]*", 0))
+    return F.substring_index(F.substring_index(_col(url), "?", 1), "#", 1)
 
 
 def page_path(url) -> Column:

@@ -10,16 +10,18 @@ conditional distinct count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.config import UNKNOWN, ReportConfig, STANDALONE_CHANNEL_START
+from sessionlens.functions.labels import session_key
 from sessionlens.functions.params import double_param, string_param
 from sessionlens.operators.events import (
     event_day,
     event_session_id,
     filter_has_session,
     filter_hostname,
+    report_fields,
     scan_date_range,
 )
 from sessionlens.operators.joins import assign_channels, join_session_attributes, traffic_pairs
@@ -46,12 +48,13 @@ def report_scope(events: DataFrame, config: ReportConfig, host: bool = True) ->
     return filter_hostname(scoped, config.host) if host else scoped
 
 
-def purchase_value():
-    """Revenue of a row: the double ``value`` of a purchase, NULL as 0; 0 otherwise."""
-    return F.when(
-        F.col("event_name") == "purchase",
-        F.coalesce(double_param("event_params", "value"), F.lit(0.0)),
-    ).otherwise(F.lit(0.0))
+def purchase_value(value: Column | None = None) -> Column:
+    """Revenue of a row: the double ``value`` of a purchase, NULL as 0; 0 otherwise.
+
+    The value comes from the parameter bag unless it is given.
+    """
+    paid = double_param("event_params", "value") if value is None else value
+    return F.when(F.col("event_name") == "purchase", F.coalesce(paid, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
 def _traffic_columns():
@@ -62,9 +65,9 @@ def _traffic_columns():
     ]
 
 
-def _step_aggregates():
+def _step_aggregates(value: Column | None = None):
     return [F.bool_or(F.col("event_name") == name).alias(m) for m, name in STEP_USERS] + [
-        F.sum(purchase_value()).alias("revenue")
+        F.sum(purchase_value(value)).alias("revenue")
     ]
 
 
@@ -91,12 +94,12 @@ def count_users(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def session_traffic_rows(rows: DataFrame) -> DataFrame:
     """One row per (event day, user, session, raw traffic) with step flags and revenue."""
-    return rows.groupBy(
-        event_day().alias("date"),
+    return report_fields(rows).groupBy(
+        F.col("event_day").alias("date"),
         "user_pseudo_id",
-        event_session_id().alias("session_id"),
+        session_key("user_pseudo_id", "ga_session_id").alias("session_id"),
         *_traffic_columns(),
-    ).agg(*_step_aggregates())
+    ).agg(*_step_aggregates(F.col("value")))
 
 
 def channel_ecommerce(

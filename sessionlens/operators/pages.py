@@ -13,15 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.config import NOT_SET, ReportConfig
+from sessionlens.functions.labels import session_key
 from sessionlens.functions.params import string_param
 from sessionlens.functions.urls import page_key
-from sessionlens.operators.events import (
-    event_day,
-    event_session_id,
-    filter_event_names,
-    filter_hostname,
-    scan_date_range,
-)
+from sessionlens.operators.events import filter_event_names, filter_hostname, report_fields, scan_date_range
 from sessionlens.operators.joins import join_session_attributes, left_join_nullable_keys
 from sessionlens.operators.ordering import top_k
 from sessionlens.operators.sessions import DIMENSIONS
@@ -36,18 +31,17 @@ def page_event_rows(events: DataFrame, config: ReportConfig, host: bool = True)
     scoped = scan_date_range(events, config.start, config.as_of)
     if host:
         scoped = filter_hostname(scoped, config.host)
-    rows = filter_event_names(scoped, config.page_event_names)
-    bag = "event_params"
+    rows = report_fields(filter_event_names(scoped, config.page_event_names))
     return rows.select(
-        event_day().alias("date"),
+        F.col("event_day").alias("date"),
         "user_pseudo_id",
-        event_session_id().alias("session_id"),
+        session_key("user_pseudo_id", "ga_session_id").alias("session_id"),
         "event_name",
         "event_timestamp",
-        string_param(bag, "page_location").alias("page_location"),
-        string_param(bag, "page_title").alias("page_title"),
-        string_param(bag, "market_id").alias("market_id"),
-        string_param(bag, "priority_region").alias("priority_region"),
+        "page_location",
+        "page_title",
+        "market_id",
+        "priority_region",
     )
 
 

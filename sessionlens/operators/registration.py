@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.config import ReportConfig
-from sessionlens.functions.labels import normalize_label
+from sessionlens.functions.labels import normalize_label, session_key
 from sessionlens.functions.params import string_param
 from sessionlens.operators.channels import CHANNEL_DIMENSIONS, channel_event_rows, fill_traffic
-from sessionlens.operators.events import event_day, event_session_id, ga_session_id
+from sessionlens.operators.events import event_day, event_session_id, ga_session_id, report_fields
 from sessionlens.operators.joins import assign_channels, join_session_attributes, left_join_nullable_keys
 from sessionlens.sources.writers import checkpointed
 
@@ -142,25 +142,26 @@ def registration_session_rows(events: DataFrame, config: ReportConfig) -> DataFr
     group has no such event), so traffic sessions, start counts and form flags
     all derive from this one aggregate.
     """
-    rows = channel_event_rows(events, config)
+    rows = report_fields(channel_event_rows(events, config))
     is_form = F.col("event_name") == F.lit("registration_step")
-    step = normalize_label(string_param("event_params", "registration_step"))
-    answer = normalize_label(string_param("event_params", "registration_existing_cust"))
+    step = F.when(is_form, normalize_label("registration_step"))
+    answer = F.when(is_form, normalize_label("registration_existing_cust"))
+    rows = rows.withColumns({"_step": step, "_answer": answer})
     return rows.groupBy(
-        event_day().alias("date"),
+        F.col("event_day").alias("date"),
         F.col("traffic_source.source").alias("source"),
         F.col("traffic_source.medium").alias("medium"),
         F.col("traffic_source.name").alias("campaign"),
         "user_pseudo_id",
-        ga_session_id().cast("string").alias("ga_session_id"),
-        event_session_id().alias("session_id"),
+        F.col("ga_session_id").cast("string").alias("ga_session_id"),
+        session_key("user_pseudo_id", "ga_session_id").alias("session_id"),
     ).agg(
-        F.max(F.when(string_param("event_params", "session_engaged") == F.lit("1"), 1).otherwise(0))
+        F.max(F.when(F.col("session_engaged") == F.lit("1"), 1).otherwise(0))
         .cast("int")
         .alias("is_engaged_session"),
         F.count_if(F.col("event_name") == F.lit("session_start")).alias("session_start_event_count"),
         F.count_if(is_form).alias("_form_events"),
-        *[F.bool_or(F.when(is_form, test)).alias(f) for f, test in _form_tests(step, answer).items()],
+        *[F.bool_or(F.when(is_form, test)).alias(f) for f, test in _form_tests(F.col("_step"), F.col("_answer")).items()],
     )
 
 

@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.config import NOT_SET, ReportConfig
-from sessionlens.functions.labels import flag_label
-from sessionlens.functions.params import string_param
+from sessionlens.functions.labels import flag_label, session_key
 from sessionlens.functions.urls import (
     is_my_account_path,
     is_pcp_path,
@@ -38,13 +37,11 @@ from sessionlens.functions.urls import (
 )
 from sessionlens.operators.events import (
     ITEM_FIELDS,
-    event_session_id,
     explode_items,
     filter_event_names,
     filter_hostname,
+    report_fields,
     scan_date_range,
-    shard_day,
-    event_day,
 )
 
 SESSION_KEYS = ("date", "user_pseudo_id", "session_id")
@@ -99,38 +96,35 @@ def fact_event_rows(events: DataFrame, config: ReportConfig) -> DataFrame:
     return filter_event_names(filter_hostname(scoped, config.host), config.fact_event_names)
 
 
-def expanded_event_rows(events: DataFrame, page_columns: bool = False, by_event_day: bool = False) -> DataFrame:
+def expanded_event_rows(
+    events: DataFrame, page_columns: bool = False, by_event_day: bool = False, per_item: bool = True
+) -> DataFrame:
     """Events exploded per item with the fields the session rollup uses.
 
     ``events`` must already be scoped (see :func:`fact_event_rows`).  ``date`` is the
-    shard's day, or with ``by_event_day`` the day of the event itself.
+    shard's day, or with ``by_event_day`` the day of the event itself.  Without
+    ``per_item`` each event stays one row with the maximum of each product field.
     """
-    day = F.col("_day") if by_event_day else shard_day()
-    bag = "event_params"
-    extra = [
-        event_session_id().alias("session_id"),
-        string_param(bag, "page_location").alias("page_location"),
-        string_param(bag, "market_id").alias("market_id"),
-        string_param(bag, "priority_region").alias("priority_region"),
-        string_param(bag, "logged_in_status").alias("logged_in_status"),
-        F.col("ecommerce.transaction_id").alias("transaction_id"),
-    ]
+    keep = ["page_location", "market_id", "priority_region", "logged_in_status", "transaction_id"]
     if page_columns:
-        extra.append(string_param(bag, "page_title").alias("page_title"))
-    if by_event_day:
-        extra.append(event_day().alias("_day"))
-    base = events.select("shard", "event_timestamp", "event_name", "user_pseudo_id", "items", *extra)
-    keep = [c for c in base.columns if c not in ("shard", "event_timestamp", "event_name", "user_pseudo_id", "items")]
-    return explode_items(base, keep=keep).select(
-        day.alias("date"),
-        "shard",
-        "event_timestamp",
-        "event_name",
-        "user_pseudo_id",
+        keep.append("page_title")
+    plain = ["shard", "event_timestamp", "event_name", "user_pseudo_id"]
+    rows = report_fields(events).withColumns(
+        {
+            "date": F.col("event_day" if by_event_day else "shard_day"),
+            "session_id": session_key("user_pseudo_id", "ga_session_id"),
+            "transaction_id": F.col("ecommerce.transaction_id"),
+        }
+    )
+    if per_item:
+        rows = explode_items(rows.select(*plain, "date", "session_id", *keep, "items"), keep=["date", "session_id", *keep])
+    return rows.select(
+        "date",
+        *plain,
         "session_id",
         page_key("page_location").alias("join_key"),
         page_path("page_location").alias("page_path"),
-        *[c for c in keep if c != "_day"],
+        *keep,
         *ITEM_FIELDS,
     )
 
@@ -184,12 +178,16 @@ def enrich_item_attributes(events: DataFrame, config: ReportConfig | None = None
 
 def page_day_rows(expanded: DataFrame, page_columns: bool = False) -> DataFrame:
     """Aggregate expanded events to one row per (day, user, session, page)."""
-    aggs = [F.max(c).alias(c) for c in ITEM_FIELDS]
-    aggs += [F.max("market_id").alias("market_id"), F.max("priority_region").alias("priority_region")]
-    aggs += [F.bool_or(_EVENT_FLAGS[f]()).alias(f) for f in ALL_EVENT_FLAGS]
-    if page_columns:
-        aggs += [F.max("page_title").alias("page_title"), F.max("page_location").alias("page_location")]
-    return expanded.groupBy("date", *PAGE_KEYS).agg(*aggs)
+    texts = (*ITEM_FIELDS, "market_id", "priority_region")
+    page_texts = ("page_title", "page_location") if page_columns else ()
+    # Maxima of texts are found by sorting: flags are narrower to sort than what they are read from.
+    flags = [_EVENT_FLAGS[f]().alias(f) for f in ALL_EVENT_FLAGS]
+    rows = expanded.select("date", *PAGE_KEYS, *texts, *flags, *page_texts)
+    aggs = [F.max(c).alias(c) for c in texts]
+    aggs += [F.bool_or(f).alias(f) for f in ALL_EVENT_FLAGS]
+    aggs += [F.max(c).alias(c) for c in page_texts]
+    # The user comes first, as sorting by it tells most rows apart at once.
+    return rows.groupBy(*PAGE_KEYS, "date").agg(*aggs).select("date", *PAGE_KEYS, *rows.columns[4:])
 
 
 def page_day_rows_merge(partials: DataFrame) -> DataFrame:
@@ -217,7 +215,7 @@ def session_rollup(
     session-day maxima of page title and URL.
     """
     scoped = events if prescoped else fact_event_rows(events, config)
-    expanded = expanded_event_rows(scoped, page_columns=page_columns, by_event_day=by_event_day)
+    expanded = expanded_event_rows(scoped, page_columns, by_event_day, per_item=False)
     return rollup_page_days(page_day_rows(expanded, page_columns=page_columns), enrich, page_columns)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sessionlens import __version__
 from sessionlens.config import ReportConfig
 from sessionlens.operators import channels, pages, registration, sessions
-from sessionlens.operators.events import narrow_events
+from sessionlens.operators.events import event_session_id, narrow_events, shard_day
 from sessionlens.plans import funnels
 from sessionlens.sources.writers import checkpointed, path_exists, stored_copy
 
@@ -248,9 +248,9 @@ def merge_session_facts(
     inventory = checkpointed(shard_inventory(scoped))
     seen = spark.read.schema(inventory.schema).parquet(inventory_path)
     # Shard names are per-day metadata: a bounded list, fine on the driver.
-    shard_day = sessions.shard_day().alias("day")
-    changed = inventory.join(seen, inventory.columns, "left_anti").select("shard", shard_day).collect()
-    gone_days = [r["day"] for r in seen.join(inventory, "shard", "left_anti").select(shard_day).collect()]
+    its_day = shard_day().alias("day")
+    changed = inventory.join(seen, inventory.columns, "left_anti").select("shard", its_day).collect()
+    gone_days = [r["day"] for r in seen.join(inventory, "shard", "left_anti").select(its_day).collect()]
     new_shards = [r["shard"] for r in changed]
     changed_days = gone_days + [r["day"] for r in changed]
 
@@ -262,7 +262,7 @@ def merge_session_facts(
         return df.join(ks, cond, "left_semi")
 
     fresh = scoped.where(F.col("shard").isin(new_shards)).select(
-        "user_pseudo_id", sessions.event_session_id().alias("session_id"), sessions.shard_day().alias("date")
+        "user_pseudo_id", event_session_id().alias("session_id"), shard_day().alias("date")
     ).distinct()
     stored = spark.read.schema(facts_schema).parquet(facts_path).select("date", "user_pseudo_id", "session_id")
     session_days = stored.unionByName(fresh)

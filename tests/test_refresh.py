@@ -6,14 +6,16 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sessionlens import jobs
 from sessionlens.config import ReportConfig
 from sessionlens.operators import sessions
+from sessionlens.operators.events import ITEM_FIELDS, narrow_events
 from sessionlens.plans import refresh
 from sessionlens.sources.writers import write_partitioned, write_replace
 from tests.conftest import data_root
-from tests.events import event, frame
+from tests.events import event, frame, item, param
 
 AS_OF = dt.date(2026, 1, 9)
 
@@ -65,6 +67,23 @@ def test_daily_refresh_reads_the_export_once(spark, sf, monkeypatch):
     assert all("narrow-events" in path for events in read.values() for path in events.inputFiles())
 
 
+def test_narrow_events_hold_looked_up_values(spark):
+    """Reports look nothing up in nested lists: first entries and largest product values are columns."""
+    items = [item(sku=9, category="b", lob="x"), item(sku=10, variant="v", catalog="c"), None]
+    params = [param("market_id", s="US"), param("market_id", s="ZZ"), param("value", i=3)]
+    rows = [event(url="https://h/a?b", params=params, items=items), event(sid=None, items=[]), event(shard="intraday_20251201")]
+    narrow = narrow_events(frame(spark, rows))
+    assert not any(isinstance(f.dataType, ArrayType) for f in narrow.schema)
+    day = dt.date(2025, 12, 1)
+    columns = ["shard_day", "event_day", "ga_session_id", "page_location", "market_id", "value", *ITEM_FIELDS]
+    assert [tuple(r) for r in narrow.select(*columns).collect()] == [
+        (day, day, 100, "https://h/a?b", "US", None, "9", "b", "v", "x", "c"),
+        (day, day, None, None, None, None, None, None, None, None, None),
+        (None, day, 100, None, None, None, None, None, None, None, None),
+    ]
+    assert narrow_events(narrow).columns == narrow.columns
+
+
 class Stop(Exception):
     pass
 
