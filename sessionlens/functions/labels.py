@@ -20,7 +20,9 @@ def parse_day(s) -> Column:
     Shard suffixes such as ``intraday_20260109`` therefore give NULL.
     """
     s = _col(s)
-    return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, DAY_FORMAT))
+    # Casts read many days faster than a date format does.
+    day = F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), day.try_cast("date"))
 
 
 def day_key(day) -> Column:

@@ -4,14 +4,26 @@
 n+1 times (an ``Expand``) before the shuffle.  Here each row is stacked once
 per id kind (two rows for sessions and users), OR-ed per (keys, kind, id) with
 map-side partial aggregation, and then counted per key: one pass over the
-input, two aggregations, no join.
+input, two aggregations, no join.  The conditions of an id are the bits of one
+number, so rows stay narrow however many there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Conditions that one number holds.
+BITS = 62
+
+
+def _bits(conditions: list[Column]) -> Column:
+    """A number whose i-th bit tells whether the i-th condition is true."""
+    bits = [F.when(c, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, c in enumerate(conditions)]
+    return reduce(Column.bitwiseOR, bits, F.lit(0).cast("long"))
+
 
 def stacked_id_counts(df: DataFrame, keys: list[str], specs: list) -> DataFrame:
     """Distinct non-NULL ids meeting each condition, per ``keys``, for several id kinds.
@@ -20,23 +32,19 @@ def stacked_id_counts(df: DataFrame, keys: list[str], specs: list) -> DataFrame:
     Every input row contributes to the key group set, so a group whose ids are
     all NULL still appears, with zeros.
     """
-    names = [n for _, conds in specs for n, _ in conds]
+    words = range(-(-max(len(conds) for _, conds in specs) // BITS))
     entries = []
     for kind, (id_col, conds) in enumerate(specs):
-        mine = {n for n, _ in conds}
-        fields = [F.lit(kind).alias("_kind"), F.col(id_col).cast("string").alias("_id")]
-        for n in names:
-            cond = dict(conds).get(n) if n in mine else None
-            fields.append((cond if cond is not None else F.lit(None).cast("boolean")).alias(n))
-        entries.append(F.struct(*fields))
+        met = [_bits([c for _, c in conds[BITS * w : BITS * (w + 1)]]).alias(f"_met_{w}") for w in words]
+        entries.append(F.struct(F.lit(kind).alias("_kind"), F.col(id_col).cast("string").alias("_id"), *met))
     stacked = df.select(*keys, F.inline(F.array(*entries)))
-    per_id = stacked.groupBy(*keys, "_kind", "_id").agg(*[F.bool_or(n).alias(n) for n in names])
+    per_id = stacked.groupBy(*keys, "_kind", "_id").agg(*[F.bit_or(f"_met_{w}").alias(f"_met_{w}") for w in words])
     has_id = F.col("_id").isNotNull()
     out = []
     for kind, (_, conds) in enumerate(specs):
-        for n, _ in conds:
-            hit = has_id & (F.col("_kind") == kind) & F.coalesce(F.col(n), F.lit(False))
-            out.append(F.count_if(hit).cast("long").alias(n))
+        for i, (n, _) in enumerate(conds):
+            met = F.col(f"_met_{i // BITS}").bitwiseAND(F.lit(1 << i % BITS)) != 0
+            out.append(F.count_if(has_id & (F.col("_kind") == kind) & met).cast("long").alias(n))
     return per_id.groupBy(*keys).agg(*out)
 
 

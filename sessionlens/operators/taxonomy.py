@@ -33,8 +33,15 @@ def _token_places(urls: DataFrame) -> DataFrame:
     slashes = "length(url) - length(replace(url, '/', ''))"
     places = f"""filter(transform(sequence(1, {slashes}), k -> length(substring_index(url, '/', k)) + 1),
         at -> left(url, at) RLIKE r'{BEFORE_TOKEN_PATTERN}')"""
-    category = urls.where(F.col("url").rlike(r"(?iu)/categories/"))
-    return category.select("url", F.explode(F.expr(places)).alias("at")).selectExpr("url", "substring(url, at + 1) AS rest")
+    # On a single line every slash after the first category counts, so none needs a test of its own.
+    below = "length(below) - length(replace(below, '/', ''))"
+    plain = f"""CASE WHEN {below} > 0 THEN transform(sequence(1, {below}),
+        k -> length(url) - length(below) + length(substring_index(below, '/', k)) + 1) END"""
+    category = urls.where(F.col("url").rlike(r"(?iu)/categories/")).withColumn(
+        "below", F.regexp_extract("url", r"(?siu)/categories/(.*)", 1)
+    )
+    at = F.when(F.col("url").contains("\n"), F.expr(places)).otherwise(F.expr(plain))
+    return category.select("url", F.explode(at).alias("at")).selectExpr("url", "substring(url, at + 1) AS rest")
 
 
 def add_brand(urls: DataFrame, brand_rules: DataFrame, url_col: str = "page_location") -> DataFrame:
@@ -53,7 +60,7 @@ def add_brand(urls: DataFrame, brand_rules: DataFrame, url_col: str = "page_loca
     places = _token_places(urls.select(F.col(url_col).alias("url")))
     cuts = places.select("url", "rest", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")).alias("size"))
     cuts = cuts.where(F.length("rest") >= F.col("size")).select("url", "size", _folded(F.expr("left(rest, size)")).alias("key"))
-    best = cuts.distinct().join(rules, ["key", "size"]).groupBy("url").agg(F.min("rule").alias("_rule"))
+    best = cuts.join(rules, ["key", "size"]).groupBy("url").agg(F.min("rule").alias("_rule"))
     deeper = F.when(F.col(url_col).rlike(DEEPER_CATEGORY_PATTERN), F.lit(NON_BRAND))
     brand = F.when(F.col("_rule").isNotNull(), F.col("_rule.brand_label")).otherwise(deeper)
     joined = urls.join(best, urls[url_col] == best["url"], "left")

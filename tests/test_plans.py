@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionlens import jobs
+from sessionlens.operators.counting import stacked_id_counts
 from tests.conftest import data_root
 
 
@@ -71,3 +73,16 @@ def test_facts_aggregate_map_side_before_any_shuffle(spark, sf):
     below_first_shuffle = plan[plan.rfind("Exchange"):]
     assert "partial_max" in below_first_shuffle
     assert plan.count("partial_max") >= 2 * plan.count("Window")
+
+
+def test_conditional_counts_shuffle_one_number_per_id(spark):
+    """However many conditions there are, an id's row holds them as bits."""
+    conditions = [(f"from_{i}", F.col("x") >= i) for i in range(100)]
+    rows = spark.createDataFrame([("a", "p", 0), ("a", "q", 61), ("a", "q", 62), ("a", None, 99), ("b", "p", None)], "k string, id string, x int")
+    counted = stacked_id_counts(rows, ["k"], [("id", conditions)])
+    a, b = counted.orderBy("k").collect()
+    assert [a[f"from_{i}"] for i in range(100)] == [2] + [1] * 62 + [0] * 37
+    assert set(b[1:]) == {0}
+    plan = stacked_id_counts(rows, ["k"], [("id", conditions[:50])])._jdf.queryExecution().optimizedPlan().toString()
+    stacked = next(line for line in plan.splitlines() if "Generate inline" in line)
+    assert len(stacked[stacked.rindex("[") :].split(",")) == 3
