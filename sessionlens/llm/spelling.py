@@ -2,24 +2,29 @@
 
 Near words are found by composing three finite-state machines: the vocabulary's
 acceptor, a transducer that makes exactly one edit, and the acceptor again.  An
-edit leaves one half of a word as it is.  So the composition falls into parts, one for
-each half that words share: the path that reads this half leads to the part's initial
-state, and only pairs accepted from there are enumerated.  Parts are spread over the
-cluster.  For edits in the first half, words are read backwards.
+edit leaves three quarters of a word as they are.  So the composition falls into parts,
+one for all words that share what surrounds a quarter: only the quarter's letters are
+read by the machines.  Parts are spread over the cluster.  They stay small however many
+words there are, as a quarter has few letters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.storage import stored
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
+#: States and pairs that a task holds at a time.
+MOST_STATES = 20_000
+MOST_PAIRS = 50_000
 
 
 def text_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -44,6 +49,12 @@ class OneEdit:
         self.common = cache(self._common)
         self.edited = cache(self._edited)
 
+    def forget(self) -> None:
+        for kept in (self.accepted, self.common, self.edited):
+            kept.cache_clear()
+        self.numbers.clear()
+        self.states.clear()
+
     def add(self, words: list[str], depth: int = 0) -> int:
         """State that accepts what follows the first ``depth`` letters of sorted, distinct words."""
         ends = len(words[0]) == depth
@@ -83,20 +94,26 @@ class OneEdit:
         return found
 
 
-def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        edit, found = OneEdit(), []
-        for size, backwards, half, words in batch.itertuples(index=False):
-            counts, turn = {x["word"]: x["n"] for x in words}, -1 if backwards else 1
-            rests = sorted((w[::turn])[len(half) :] for w in counts)
-            for x, y in edit.edited(edit.add(rests)):
-                if len(x) + len(half) > size:
-                    continue  # both are longer: another part has them
-                x, y = (x[::-1] + half, y[::-1] + half) if backwards else (half + x, half + y)
-                if backwards and x[: size // 2] == y[: size // 2]:
-                    continue  # found forwards, too
-                found.append((x, counts[x], y, counts[y]))
-        yield pd.DataFrame(found, columns=["a", "a_n", "b", "b_n"])
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, edit, found = ["a", "a_n", "b", "b_n"], OneEdit(), []
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (size, before, after), part in groupby(rows, itemgetter(0, 1, 2)):
+        counts, size = {middle: n for *_, middle, n in part}, size - len(before) - len(after)
+        if len(counts) == 1 or min(map(len, counts)) > size:
+            continue
+        for x, y in edit.edited(edit.add(sorted(counts))):
+            if len(x) > size:
+                continue  # both are longer: another part has them
+            if before and y[1:] == x:
+                continue  # the quarter before has them, too
+            found.append((before + x + after, counts[x], before + y + after, counts[y]))
+        if len(edit.states) > MOST_STATES:
+            edit.forget()
+        if len(found) > MOST_PAIRS:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names)
+            found = []
+    if found:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names)
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
@@ -106,12 +123,16 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     Each pair comes once.
     """
     parts = []
-    for size in ("length(word)", "length(word) - 1"):  # of the shorter word of a pair
-        parts.append(f"struct({size} AS size, false AS backwards, left(word, ({size}) div 2) AS half)")
-        parts.append(f"struct({size} AS size, true AS backwards, right(word, {size} - ({size}) div 2) AS half)")
-    rows = vocabulary.select(F.struct("word", "n").alias("own"), F.inline(F.array(*map(F.expr, parts))))
-    rows = rows.groupBy("size", "backwards", "half").agg(F.collect_list("own").alias("words")).where("size(words) > 1")
-    return rows.mapInPandas(_pairs, "a string, a_n bigint, b string, b_n bigint")
+    for size in ("length(word)", "(length(word) - 1)"):  # of the shorter word of a pair
+        for i in range(4):
+            before, after = f"{i} * {size} div 4", f"{size} - {i + 1} * {size} div 4"
+            parts.append(f"struct({size} AS size, left(word, {before}) AS before, right(word, {after}) AS after)")
+    rows = vocabulary.select("word", "n", F.inline(F.array(*map(F.expr, parts))))
+    rows = rows.where("length(before) + length(after) < size")  # short words have fewer parts
+    middle = F.expr("substring(word, length(before) + 1, length(word) - length(before) - length(after))").alias("middle")
+    rows = rows.select("size", "before", "after", middle, "n")
+    rows = rows.repartition("size", "before", "after").sortWithinPartitions("size", "before", "after")
+    return rows.mapInArrow(_pairs, "a string, a_n bigint, b string, b_n bigint")
 
 
 def spelling_variants(words: DataFrame, least_letters: int = 5, least_count: int = 3, ratio: int = 2) -> DataFrame:

@@ -1,9 +1,13 @@
 """Spelling variants against a plain comparison of all words."""
 
+import itertools
 import random
 from collections import Counter
 
-from sessionlens.llm.spelling import spelling_variants, text_words
+import pyarrow as pa
+
+from sessionlens.llm import spelling
+from sessionlens.llm.spelling import near_words, spelling_variants, text_words
 
 
 def one_edit(a, b):
@@ -46,6 +50,23 @@ def test_equals_plain_comparison(spark):
         assert any(x[1] != w for w, x in found.items())
 
 
+def test_small_parts(spark, monkeypatch):
+    """Words that share their first half are compared in many small parts."""
+    words = ["start" + "".join(x) for x in itertools.product("abcd", repeat=5)]
+    vocabulary = spark.createDataFrame([(w, 1) for w in words], "word string, n long")
+    found = near_words(vocabulary).collect()
+    assert len({frozenset((r.a, r.b)) for r in found}) == len(found) == 1024 * 5 * 3 // 2
+
+    def part_sizes(batches):
+        for batch in batches:
+            sizes = Counter(zip(*(column.to_pylist() for column in batch.columns[:3])))
+            names, n = list(map(str, sizes)), list(sizes.values())
+            yield pa.RecordBatch.from_pydict({"a": names, "a_n": n, "b": names, "b_n": n})
+
+    monkeypatch.setattr(spelling, "_pairs", part_sizes)
+    assert 1 < max(r.a_n for r in near_words(vocabulary).collect()) <= 256
+
+
 def test_words_of_texts(spark):
     docs = spark.createDataFrame([(1, "ÀB cd1Ef\nİx × ÷", "p"), (2, None, "q"), (3, "12", "r")], "doc_id long, text string, word string")
     found = text_words(docs).collect()
