@@ -25,7 +25,7 @@ from sessionlens.llm.storage import stored
 #: Pair counts up to this number are sent to every task; beyond, Spark joins by shuffle.
 BROADCAST_PAIRS = 1_000_000
 #: Bytes of text that a task aligns at a time.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 #: Links of one group that are listed one by one; beyond, equal ones are counted together.
 HEAVY_LINKS = 10_000
 
@@ -81,9 +81,12 @@ def _in_merge_order(model: dict) -> bool:
 
 
 class TokenPairs:
-    """Both tokenizers, their tokens' bytes and the aligned ids of lately met parts of texts."""
+    """Both tokenizers, their tokens' bytes and the aligned ids of lately met parts of texts.
 
-    def __init__(self, a_path: str, b_path: str, limit: int = 600_000):
+    About ``limit`` words are remembered; a long part counts as several, by the memory that it takes.
+    """
+
+    def __init__(self, a_path: str, b_path: str, limit: int = 200_000):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -109,7 +112,10 @@ class TokenPairs:
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
         self.a_names = np.array([str(i) for i in range(len(self.a_bytes))], object)
         self.b_names = np.array([f"|{i}" for i in range(len(self.b_bytes))], object)
-        self.limit, self.known = limit, {}
+        self.limit, self.known, self.size = limit, {}, 0
+
+    def forget(self) -> None:
+        self.known, self.size = {}, 0
 
     def _learn(self, parts: list[str]) -> None:
         """Align new parts as one text; remember the groups, counts and links of each, or None if misspelt."""
@@ -123,6 +129,7 @@ class TokenPairs:
                 self._learn(parts[half:])
             else:
                 self.known[text] = None
+                self.size += 1 + len(text) // 300
             return
         a, b = np.array(a, np.int64), np.array(b, np.int64)
         a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
@@ -151,13 +158,15 @@ class TokenPairs:
                 [np.unique(x, return_counts=True) for x in (a[a_at[g] : a_at[g + 1]], b[b_at[g] : b_at[g + 1]])]
                 for g in (i + np.flatnonzero(heavy[i:j])).tolist()
             ] if any_heavy else None
-            self.known[part] = ";".join(groups[i:j]), n, links[ends[i] : ends[j]], long
+            text, own = ";".join(groups[i:j]), links[ends[i] : ends[j]]
+            self.known[part] = text, n, own, long
+            self.size += 1 + (len(text) + len(own)) // 300
 
     def learn(self, texts: list[str | None]) -> list[list[str]]:
         """Cut each text into parts, all of which are known afterwards."""
         cut = [_PARTS.findall(" " + t) if t else [] for t in texts]
-        if len(self.known) > self.limit:
-            self.known.clear()
+        if self.size > self.limit:
+            self.forget()
         missing = [p for p in set().union(*cut) if p not in self.known]
         for part in (p for p in missing if p[-1].isspace()):  # a text's end; nothing may follow it
             self._learn([part])
@@ -229,6 +238,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, text_col: str = "tex
                 own = [batch.column(i).slice(start, at - start) for i in range(len(kept))]
                 counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)]
                 yield pa.RecordBatch.from_arrays([*own, *counts, pa.array(groups, pa.string()), links], [*kept, *new])
+        both.forget()  # the idle worker would hold this memory during later steps
 
     return rows.mapInArrow(align, schema)
 

@@ -70,6 +70,14 @@ def test_equals_plain_walk(spark, paths, plain, monkeypatch, heavy):
         assert (n_a, n_b) == (sum(tokens[::2]), sum(tokens[1::2]))
 
 
+def test_bounded_memory(paths):
+    both = TokenPairs(*paths, limit=2_000)
+    rng = random.Random(1)
+    for _ in range(40):  # long texts without spaces are one part each
+        both.align(both.learn(["".join(rng.choices("日本語文字列", k=10_000))])[0])
+    assert sum(len(groups) + len(links) for groups, _, links, _ in both.known.values()) < 2_000_000
+
+
 @pytest.mark.parametrize("most", [1_000_000, 0])
 def test_scores(spark, paths, plain, monkeypatch, most):
     monkeypatch.setattr(alignment, "BROADCAST_PAIRS", most)
